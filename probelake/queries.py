@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import config, quality, results, rollups
+from probelake.operators import incidents as inc
+from probelake.operators import verdicts as vd
 from probelake.params import AS_OF
 from probelake.session import configure
 from probelake.sources.tables import Tables
@@ -124,3 +126,121 @@ def history_for_date(spark: SparkSession, base: str) -> DataFrame:
 def history_plus_today(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rollups.history_plus_today(t.probe_history, t.monitors, LAST_DAY)
+
+
+# ---- buckets and verdicts ------------------------------------------------------
+
+
+
+def _rollup(t: Tables) -> DataFrame:
+    return vd.bucket_rollup(vd.region_buckets(vd.verdict_rows(t.probe_history, t.monitors)))
+
+
+def _changes(t: Tables) -> DataFrame:
+    return inc.verdict_changes(vd.timeline_from_history(t.probe_history, t.monitors))
+
+
+def region_buckets(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return vd.region_buckets(vd.verdict_rows(t.probe_history, t.monitors))
+
+
+def bucket_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return _rollup(_t(spark, base))
+
+
+def bucket_verdict(spark: SparkSession, base: str) -> DataFrame:
+    return vd.bucket_verdict(_rollup(_t(spark, base)))
+
+
+def degraded_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return vd.degraded_streaks(vd.bucket_verdict(_rollup(_t(spark, base))))
+
+
+def verdict_timeline(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return vd.timeline_from_history(t.probe_history, t.monitors)
+
+
+def latest_bucket(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    window = vd.window_rows(vd.verdict_rows(t.probe_history, t.monitors), AS_OF)
+    return vd.latest_bucket(vd.bucket_rollup(vd.region_buckets(window)))
+
+
+def failure_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    narrow = t.probe_history.select("monitor_id", "region", "created_at", "status_code", "success", "failure_reason")
+    window = vd.window_rows(results.with_monitor_rule(narrow, t.monitors), AS_OF)
+    return vd.failure_breakdown(window, vd.bucket_rollup(vd.region_buckets(window)))
+
+
+def current_verdict(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return vd.current_verdict(t.probe_history, t.monitors, AS_OF)
+
+
+def breakdown_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return vd.breakdown_summary(vd.current_verdict(t.probe_history, t.monitors, AS_OF))
+
+
+def state_change_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return vd.state_change_alerts(_rollup(_t(spark, base)))
+
+
+# ---- changes and incidents -----------------------------------------------------
+
+def verdict_changes(spark: SparkSession, base: str) -> DataFrame:
+    return _changes(_t(spark, base))
+
+
+def incident_state(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.incident_state(_changes(t), t.monitors)
+
+
+def incidents(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.incidents(_changes(t), t.monitors)
+
+
+def incident_events(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.incident_events(_changes(t), t.monitors)
+
+
+def incident_impact(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.incident_impact(_changes(t), t.monitors)
+
+
+def active_incidents(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.active_incidents(inc.incidents(_changes(t), t.monitors))
+
+
+def alert_outbox(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.alert_outbox(_changes(t), t.monitors)
+
+
+def transition_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return inc.transition_counts(_changes(t), t.monitors)
+
+
+def upsert_incident_state(spark: SparkSession, base: str) -> DataFrame:
+    """State from history older than one day, merged with the changes of the last day."""
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from probelake.params import ts_lit
+
+    t = _t(spark, base)
+    cut = ts_lit(AS_OF - timedelta(days=1))
+    old = t.probe_history.where(F.col("created_at") < cut)
+    start = inc.incident_state(inc.verdict_changes(vd.timeline_from_history(old, t.monitors)), t.monitors)
+    batch = _changes(t).where(F.col("changed_at") >= cut)
+    return inc.upsert_state(start, batch)
