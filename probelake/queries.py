@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import config, quality, results, rollups
 from probelake.operators import incidents as inc
+from probelake.operators import reports as rp
+from probelake.operators import summaries as sm
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF
 from probelake.session import configure
@@ -244,3 +246,138 @@ def upsert_incident_state(spark: SparkSession, base: str) -> DataFrame:
     start = inc.incident_state(inc.verdict_changes(vd.timeline_from_history(old, t.monitors)), t.monitors)
     batch = _changes(t).where(F.col("changed_at") >= cut)
     return inc.upsert_state(start, batch)
+
+
+# ---- summaries and reports -----------------------------------------------------
+
+def _summaries(t: Tables) -> DataFrame:
+    from datetime import datetime, timezone
+    refreshed = datetime(ROLLUP_REFRESHED_AT.year, ROLLUP_REFRESHED_AT.month, ROLLUP_REFRESHED_AT.day,
+                         tzinfo=timezone.utc)
+    return sm.uptime_with_fallback(t.probe_history, t.monitors, AS_OF, refreshed)
+
+
+def _region_summary(t: Tables) -> DataFrame:
+    return sm.summary_from_rollup(rollups.region_daily_aggregate(t.probe_history, t.monitors), AS_OF,
+                                  ("monitor_id", "region"))
+
+
+def _state(t: Tables) -> DataFrame:
+    return inc.incident_state(_changes(t), t.monitors)
+
+
+def _incident_report(t: Tables) -> DataFrame:
+    changes = _changes(t)
+    state = inc.incident_state(changes, t.monitors)
+    active = inc.active_incidents(inc.incidents(changes, t.monitors))
+    return rp.incident_report(rp.recent_monitors(t.probe_history, t.monitors, AS_OF), state, active, t.monitors)
+
+
+def _entries(t: Tables) -> DataFrame:
+    return rp.report_entries(t.monitor_groups, rp.recent_monitors(t.probe_history, t.monitors, AS_OF), _summaries(t))
+
+
+def _services(t: Tables) -> DataFrame:
+    return rp.service_status(_entries(t), _incident_report(t), t.probe_history)
+
+
+def uptime_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sm.summary_from_rollup(rollups.daily_aggregate(t.probe_history, t.monitors), AS_OF)
+
+
+def region_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _region_summary(_t(spark, base))
+
+
+def uptime_summary_raw(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sm.summary_from_raw(sm.raw_rows(t.probe_history, t.monitors), AS_OF)
+
+
+def region_summary_raw(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sm.summary_from_raw(sm.raw_rows(t.probe_history, t.monitors), AS_OF, ("monitor_id", "region"))
+
+
+def uptime_with_fallback(spark: SparkSession, base: str) -> DataFrame:
+    return _summaries(_t(spark, base))
+
+
+def day_availability(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sm.day_availability(sm.summary_from_rollup(rollups.daily_aggregate(t.probe_history, t.monitors), AS_OF))
+
+
+def recent_monitors(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rp.recent_monitors(t.probe_history, t.monitors, AS_OF)
+
+
+def uptime_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rp.uptime_report(t.monitor_groups, rp.recent_monitors(t.probe_history, t.monitors, AS_OF), _summaries(t))
+
+
+def region_report(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
+    """Region breakdown of one configured monitor: roll-up summaries, else raw ones."""
+    from pyspark.sql import functions as F
+
+    t = _t(spark, base)
+    agg = _region_summary(t).where(F.col("monitor_id") == monitor_id)
+    raw = sm.summary_from_raw(sm.raw_rows(t.probe_history, t.monitors), AS_OF, ("monitor_id", "region")).where(
+        F.col("monitor_id") == monitor_id)
+    rows = agg.unionByName(raw.join(agg.select("monitor_id").distinct(), "monitor_id", "left_anti"))
+    return rows.join(t.monitors.select("monitor_id").distinct(), "monitor_id", "left_semi")
+
+
+def incident_report(spark: SparkSession, base: str) -> DataFrame:
+    return _incident_report(_t(spark, base))
+
+
+def status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return rp.status_summary(_incident_report(_t(spark, base)))
+
+
+def service_status(spark: SparkSession, base: str) -> DataFrame:
+    return _services(_t(spark, base)).drop("parent_type")
+
+
+def group_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return rp.group_rollup(_services(_t(spark, base)))
+
+
+def recent_events(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rp.recent_events(inc.incident_events(_changes(t), t.monitors), t.monitors)
+
+
+def retention_grid(spark: SparkSession, base: str) -> DataFrame:
+    return rp.retention_grid(_entries(_t(spark, base)))
+
+
+def group_day_summary(spark: SparkSession, base: str) -> DataFrame:
+    entries = _entries(_t(spark, base))
+    return rp.group_day_summary(entries, rp.retention_grid(entries))
+
+
+def service_entries(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rp.service_entries(_entries(t), _region_summary(t))
+
+
+def region_health(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rp.region_health(_region_summary(t), _state(t))
+
+
+def latest_tls(spark: SparkSession, base: str) -> DataFrame:
+    return rp.latest_tls(_t(spark, base).probe_history)
+
+
+def cert_expiry(spark: SparkSession, base: str) -> DataFrame:
+    return rp.cert_expiry(rp.latest_tls(_t(spark, base).probe_history), AS_OF)
+
+
+def lookback_window(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
+    return rp.lookback_window(_t(spark, base).probe_history, monitor_id, AS_OF)
