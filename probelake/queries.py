@@ -12,12 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import config, quality, results, rollups
+from probelake.operators import history as hs
+from probelake.operators import ingest as ig
 from probelake.operators import incidents as inc
 from probelake.operators import reports as rp
 from probelake.operators import summaries as sm
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF
 from probelake.session import configure
+from probelake.sources import submissions as sub
 from probelake.sources.tables import Tables
 
 # Last day with stored rows; the default "today" of the live report part.
@@ -381,3 +384,89 @@ def cert_expiry(spark: SparkSession, base: str) -> DataFrame:
 
 def lookback_window(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
     return rp.lookback_window(_t(spark, base).probe_history, monitor_id, AS_OF)
+
+
+# ---- history jobs --------------------------------------------------------------
+
+def scan_probe_history(spark: SparkSession, base: str) -> DataFrame:
+    return hs.scan_check(_t(spark, base).probe_history)
+
+
+def backfill_probe_type(spark: SparkSession, base: str) -> DataFrame:
+    return hs.backfill_probe_type(_t(spark, base).probe_history)
+
+
+def backfill_success(spark: SparkSession, base: str) -> DataFrame:
+    return hs.backfill_success(_t(spark, base).probe_history)
+
+
+def failure_categories(spark: SparkSession, base: str) -> DataFrame:
+    return hs.failure_categories(_t(spark, base).probe_history)
+
+
+def failure_labels(spark: SparkSession, base: str) -> DataFrame:
+    return hs.failure_labels(_t(spark, base).probe_history)
+
+
+def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return hs.latency_percentiles(_t(spark, base).probe_history)
+
+
+def phase_durations(spark: SparkSession, base: str) -> DataFrame:
+    return hs.phase_durations(_t(spark, base).probe_history)
+
+
+def expected_checks(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return hs.expected_checks(t.probe_history, t.monitors, t.checkers, AS_OF)
+
+
+# ---- submissions ---------------------------------------------------------------
+
+def attribute_region(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sub.attribute_region(t.submissions, t.checkers).select("message_id", "received_at", "accepted", "region")
+
+
+def decode_submissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sub.decode_submissions(t.submissions, t.checkers)
+
+
+def quarantine_submissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return sub.quarantine_submissions(t.submissions, t.checkers)
+
+
+def ingest_success(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ig.ingest_success(sub.decode_submissions(t.submissions, t.checkers), t.monitors).select(
+        "message_id", "monitor_id", "probe_type", "known_monitor", "stored_success")
+
+
+def _new_rows(t: Tables) -> DataFrame:
+    return ig.ingest_rows(sub.decode_submissions(t.submissions, t.checkers), t.monitors, t.probe_history)
+
+
+def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return _new_rows(_t(spark, base))
+
+
+def dedup_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ig.dedup_report(sub.decode_submissions(t.submissions, t.checkers))
+
+
+def late_submissions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ig.late_submissions(sub.decode_submissions(t.submissions, t.checkers))
+
+
+def submission_metrics(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ig.submission_metrics(sub.decode_submissions(t.submissions, t.checkers))
+
+
+def incremental_daily(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rollups.incremental_daily(t.probe_history, _new_rows(t), t.monitors)
