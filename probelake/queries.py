@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from probelake.operators import alerts as al
 from probelake.operators import config, quality, results, rollups
 from probelake.operators import history as hs
 from probelake.operators import ingest as ig
@@ -470,3 +471,42 @@ def submission_metrics(spark: SparkSession, base: str) -> DataFrame:
 def incremental_daily(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rollups.incremental_daily(t.probe_history, _new_rows(t), t.monitors)
+
+
+# ---- alerts --------------------------------------------------------------------
+
+def alert_dedup_key(spark: SparkSession, base: str) -> DataFrame:
+    return al.alert_dedup_key(_t(spark, base).alert_messages)
+
+
+def alert_render(spark: SparkSession, base: str) -> DataFrame:
+    return al.alert_render(_t(spark, base).alert_messages)
+
+
+def alert_routing(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return al.alert_routing(t.alert_messages, t.alert_targets)
+
+
+def provider_payloads(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return al.provider_payloads(t.alert_messages, t.alert_targets)
+
+
+def alert_suppression(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return al.alert_suppression(t.alert_messages, t.alert_targets)
+
+
+def alert_digest(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return al.alert_digest(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
+
+
+def delivery_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return al.delivery_outcomes(_t(spark, base).delivery_attempts)
+
+
+def alert_dispatch(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return al.alert_dispatch(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
