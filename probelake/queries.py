@@ -510,3 +510,24 @@ def delivery_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def alert_dispatch(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return al.alert_dispatch(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
+
+
+# ---- table jobs ------------------------------------------------------------------
+
+def incident_processor(spark: SparkSession, base: str) -> DataFrame:
+    """Run the incident job into a new folder under the checkpoint root; returns the state table."""
+    from probelake.plans import incident_processor as job
+    from probelake.session import workspace
+
+    t = _t(spark, base)
+    return job.run(spark, t.probe_history, t.monitors, workspace(spark, "incident-processor"))
+
+
+def daily_rollup_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Build the roll-ups, ingest the submissions and refresh touched pairs; returns the daily table."""
+    from probelake.plans import rollup_refresh as job
+    from probelake.session import workspace
+
+    t = _t(spark, base)
+    return job.run(spark, t.probe_history, t.submissions, t.checkers, t.monitors,
+                   workspace(spark, "rollup-refresh"))

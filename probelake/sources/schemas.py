@@ -95,3 +95,6 @@ SUBMISSION_BODY = T.StructType([
     _f("response_body", S), _f("tls_version", S), _f("tls_cipher", S), _f("tls_expiry", TS),
     _f("tls_cert_info", TLS_CERT_INFO), _f("timestamp", TS), _f("timings", TIMINGS),
 ])
+
+# Stored history table: the history columns plus the UTC date it is partitioned by.
+PROBE_HISTORY_PARTITIONED = T.StructType(PROBE_HISTORY.fields + [_f("date", T.DateType())])
