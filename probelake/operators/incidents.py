@@ -65,11 +65,17 @@ def incident_id(monitor_id: Column, started_at: Column) -> Column:
 
 
 def annotate_changes(changes: DataFrame) -> DataFrame:
-    """Add the incident each change opens, updates or resolves, and the event type."""
-    w = (Window.partitionBy("monitor_id").orderBy("changed_at")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    """Add the incident each change opens, updates or resolves, and the event type.
+
+    Changes that already carry ``incident_started_at`` keep it.
+    """
     opening = (F.col("status") != "healthy") & (F.col("prev_status") == "healthy")
-    c = changes.withColumn("incident_started_at", F.max(F.when(opening, F.col("changed_at"))).over(w))
+    if "incident_started_at" in changes.columns:
+        c = changes
+    else:
+        w = (Window.partitionBy("monitor_id").orderBy("changed_at")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        c = changes.withColumn("incident_started_at", F.max(F.when(opening, F.col("changed_at"))).over(w))
     return c.select(
         "*",
         F.when(F.col("incident_started_at").isNotNull(),
@@ -104,9 +110,13 @@ def incidents(changes: DataFrame, monitors: DataFrame) -> DataFrame:
     )
 
 
-def incident_events(changes: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Event log: created, updated and resolved events of every incident."""
-    a = annotate_changes(changes).where(F.col("incident_id").isNotNull())
+def incident_events(changes: DataFrame, monitors: DataFrame, annotated: DataFrame | None = None) -> DataFrame:
+    """Event log: created, updated and resolved events of every incident.
+
+    ``annotated`` may supply changes that already carry ``incident_started_at``
+    (the streaming job continues incidents across micro-batches).
+    """
+    a = annotate_changes(changes if annotated is None else annotated).where(F.col("incident_id").isNotNull())
     a = a.join(_names(monitors).select("monitor_id", "name"), "monitor_id", "left")
     resolved = F.col("event_type") == "resolved"
     return a.select(
@@ -167,9 +177,9 @@ def active_incidents(records: DataFrame) -> DataFrame:
             .select("monitor_id", *[F.col(f"i.{c}").alias(c) for c in cols]))
 
 
-def alert_outbox(changes: DataFrame, monitors: DataFrame) -> DataFrame:
+def alert_outbox(changes: DataFrame, monitors: DataFrame, annotated: DataFrame | None = None) -> DataFrame:
     """One alert message per verdict change, with its JSON payload."""
-    a = annotate_changes(changes).join(_names(monitors), "monitor_id", "left")
+    a = annotate_changes(changes if annotated is None else annotated).join(_names(monitors), "monitor_id", "left")
     healthy = F.col("status") == "healthy"
     out = a.select(
         "monitor_id", F.coalesce("incident_id", F.lit("")).alias("incident_id"),

@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
+def exists_any(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     w = df.write.mode(mode)
     if partition_by:
