@@ -254,3 +254,62 @@ def alert_dispatch(messages: DataFrame, targets: DataFrame, attempts: DataFrame,
     acked = F.max(F.coalesce(outcome, F.lit(False))).over(per_message)
     return j.select("message_id", "target_name", "provider", "action", "body", outcome.alias("delivered"),
                     F.when(acked, "ack").otherwise("retry").alias("message_outcome"))
+
+
+# Reference SQL (DuckDB) of the alert-side queries.
+ALERT_DEDUP_KEY_SQL = """
+WITH m AS (SELECT * FROM alert_messages QUALIFY row_number() OVER (PARTITION BY message_id) = 1)
+SELECT message_id, CASE WHEN coalesce(incident_id, '') <> '' THEN sha256(incident_id)
+  ELSE sha256(monitor_id || '|' || status || '|' || scope || '|'
+              || array_to_string(list_sort(coalesce(affected_regions, [])), ',')) END AS dedup_key
+FROM m
+"""
+
+ALERT_RENDER_SQL = """
+WITH m AS (SELECT *, CASE WHEN coalesce(status, '') = '' THEN 'healthy' ELSE lower(status) END AS s
+           FROM alert_messages QUALIFY row_number() OVER (PARTITION BY message_id) = 1)
+SELECT message_id, '[' || upper(s) || '] ' || coalesce(name, '') AS title,
+  CASE s WHEN 'healthy' THEN 'low' WHEN 'down' THEN 'high' ELSE 'default' END AS priority,
+  list_concat(CASE s WHEN 'healthy' THEN ['green_square'] WHEN 'degraded' THEN ['yellow_square']
+                     WHEN 'down' THEN ['red_square'] ELSE CAST([] AS VARCHAR[]) END,
+              coalesce(affected_regions, CAST([] AS VARCHAR[]))) AS tags,
+  CASE WHEN s = 'healthy' THEN 'resolved' ELSE 'firing' END AS state
+FROM m
+"""
+
+ALERT_ROUTING_SQL = """
+WITH m AS (SELECT * FROM alert_messages QUALIFY row_number() OVER (PARTITION BY message_id) = 1),
+t AS (SELECT trim(name) AS name FROM alert_targets WHERE enabled AND url IS NOT NULL AND trim(url) <> ''),
+sel AS (SELECT m.message_id, list_sort(list_distinct(list(t.name))) AS targets
+        FROM m JOIN t ON coalesce(len(m.alert_names), 0) = 0 OR list_contains(m.alert_names, t.name)
+        WHERE t.name <> '' OR coalesce(len(m.alert_names), 0) = 0
+        GROUP BY m.message_id)
+SELECT m.message_id, coalesce(sel.targets, CAST([] AS VARCHAR[])) AS targets,
+  CASE WHEN coalesce(len(sel.targets), 0) > 0 AND coalesce(len(m.alert_names), 0) > 0 THEN 'matched_named_targets'
+       WHEN coalesce(len(sel.targets), 0) > 0 THEN 'all_enabled_targets'
+       WHEN coalesce(len(m.alert_names), 0) > 0 THEN 'no_matching_named_targets'
+       WHEN (SELECT count(*) FROM t) = 0 THEN 'no_configured_targets' ELSE 'no_selected_targets' END AS selection
+FROM m LEFT JOIN sel USING (message_id)
+"""
+
+DELIVERY_OUTCOMES_SQL = """
+WITH p AS (SELECT message_id, target_name, bool_or(coalesce(delivered, false)) AS ok
+           FROM delivery_attempts GROUP BY ALL)
+SELECT message_id, count_if(ok) AS delivered_targets,
+  coalesce(list_sort(list(target_name) FILTER (WHERE NOT ok)), CAST([] AS VARCHAR[])) AS failed_targets,
+  count_if(ok) > 0 AS acked
+FROM p GROUP BY message_id
+"""
+
+ALERT_SUPPRESSION_SQL = """
+WITH m AS (SELECT * FROM alert_messages QUALIFY row_number() OVER (PARTITION BY message_id) = 1),
+t AS (SELECT trim(name) AS name, coalesce(suppress_window_minutes, 15) AS w FROM alert_targets
+      WHERE enabled AND url IS NOT NULL AND trim(url) <> '' AND provider = 'ntfy'),
+d AS (SELECT t.name AS target_name, m.message_id, m.monitor_id, m.occurred_at, t.w
+      FROM m JOIN t ON coalesce(len(m.alert_names), 0) = 0 OR list_contains(m.alert_names, t.name)
+      WHERE m.status = 'down' AND (t.name <> '' OR coalesce(len(m.alert_names), 0) = 0))
+SELECT target_name, message_id, monitor_id, occurred_at,
+  coalesce(lag(occurred_at) OVER (PARTITION BY target_name, monitor_id ORDER BY occurred_at, message_id)
+           > occurred_at - to_minutes(w), false) AS suppressed
+FROM d
+"""

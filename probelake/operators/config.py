@@ -140,3 +140,43 @@ def match_checker(requests: DataFrame, checkers: DataFrame) -> DataFrame:
     return (requests.join(matched, "request_id", "left")
             .select("request_id", "api_key", "region", "name", "matched_checker",
                     F.col("matched_checker").isNotNull().alias("accepted")))
+
+
+# Reference SQL (DuckDB) of the configuration dimensions.
+EFFECTIVE_TYPE_SQL = """
+SELECT monitor_id,
+  CASE WHEN type IS NOT NULL AND type <> '' THEN type
+       WHEN postgres_dsn <> '' THEN 'postgres' WHEN mysql_dsn <> '' THEN 'mysql'
+       WHEN mssql_dsn <> '' THEN 'mssql' WHEN clickhouse_dsn <> '' THEN 'clickhouse'
+       WHEN redis_address <> '' THEN 'redis' WHEN icmp_host <> '' THEN 'icmp'
+       WHEN tcp_address <> '' THEN 'tcp' ELSE 'http' END AS effective_type
+FROM monitors
+"""
+
+EFFECTIVE_ALERT_NAMES_SQL = """
+WITH t AS (SELECT monitor_id, list_filter(list_transform(alert_names, lambda x: trim(x)), lambda x: x <> '') AS n
+           FROM monitors),
+d AS (SELECT monitor_id, list_filter(n, lambda x, i: list_position(n, x) = i) AS n FROM t)
+SELECT monitor_id, CASE WHEN len(n) > 0 THEN n END AS alert_names FROM d
+"""
+
+DIM_GROUP_MEMBERS_SQL = """
+SELECT group_id, name AS group_name, CAST(generate_subscripts(monitor_ids, 1) - 1 AS INTEGER) AS position,
+  unnest(monitor_ids) AS member_id
+FROM monitor_groups
+"""
+
+ENABLED_TARGETS_SQL = """
+SELECT provider, trim(name) AS name, url FROM alert_targets WHERE enabled AND url IS NOT NULL AND trim(url) <> ''
+"""
+
+UNGROUPED_MONITORS_SQL = """
+SELECT DISTINCT monitor_id FROM monitors
+WHERE monitor_id NOT IN (SELECT unnest(monitor_ids) FROM monitor_groups WHERE monitor_ids IS NOT NULL)
+"""
+
+CHECKER_ASSIGNMENT_SQL = """
+WITH c AS (SELECT DISTINCT CASE WHEN name <> '' THEN name ELSE region END AS checker_name FROM checkers)
+SELECT DISTINCT m.monitor_id, c.checker_name FROM monitors m JOIN c
+  ON coalesce(len(m.checker_names), 0) = 0 OR list_contains(m.checker_names, c.checker_name)
+"""

@@ -67,3 +67,13 @@ def dq_alert_names(targets: DataFrame) -> DataFrame:
            .select(F.lit("duplicate_name").alias("rule"), F.col("tname").alias("object"),
                    F.col("count").cast("string").alias("detail")))
     return blank.unionByName(dup)
+
+
+# Reference SQL (DuckDB): registered checker problems.
+DQ_CHECKERS_SQL = """
+WITH c AS (SELECT *, CASE WHEN name <> '' THEN name ELSE region END AS en FROM checkers)
+SELECT 'missing_region' AS rule, en AS object FROM c WHERE region = ''
+UNION ALL SELECT 'missing_api_key', en FROM c WHERE coalesce(api_key, '') = ''
+UNION ALL SELECT 'duplicate_name', en FROM c GROUP BY en HAVING count(*) > 1
+UNION ALL SELECT 'duplicate_api_key', api_key FROM c WHERE coalesce(api_key, '') <> '' GROUP BY api_key HAVING count(*) > 1
+"""

@@ -239,3 +239,30 @@ def lookback_window(history: DataFrame, monitor_id: str, as_of: datetime = AS_OF
     return (history.where((F.col("monitor_id") == monitor_id)
                           & F.col("created_at").between(ts_lit(since), ts_lit(as_of)))
             .select("monitor_id", "region", "status_code", "success", "failure_reason", "created_at"))
+
+
+# Reference SQL (DuckDB) of reports that need no verdict chain.
+RECENT_MONITORS_SQL = """
+WITH s AS (SELECT DISTINCT monitor_id FROM probe_history
+           WHERE created_at BETWEEN TIMESTAMPTZ '2026-02-28 00:00:00+00' AND TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+m AS (SELECT * FROM monitors QUALIFY row_number() OVER (PARTITION BY monitor_id) = 1)
+SELECT s.monitor_id, CASE WHEN m.monitor_id IS NULL THEN '' ELSE m.name END AS name, m.description
+FROM s LEFT JOIN m USING (monitor_id)
+"""
+
+LATEST_TLS_SQL = """
+WITH l AS (SELECT * FROM probe_history
+           QUALIFY row_number() OVER (PARTITION BY monitor_id ORDER BY created_at DESC, region DESC) = 1)
+SELECT monitor_id, created_at AS latest_at,
+  CASE WHEN tls_version IS NOT NULL OR tls_cert_issuer IS NOT NULL OR tls_cert_subject IS NOT NULL THEN
+    {'version': tls_version, 'cipher': tls_cipher, 'not_before': tls_cert_not_before, 'not_after': tls_expiry,
+     'issuer': tls_cert_issuer, 'subject': tls_cert_subject, 'dn': tls_cert_dn, 'fingerprint': tls_cert_fingerprint,
+     'is_expired': coalesce(tls_cert_is_expired, false), 'is_https': tls_version IS NOT NULL} END AS tls
+FROM l
+"""
+
+LOOKBACK_WINDOW_SQL = """
+SELECT monitor_id, region, status_code, success, failure_reason, created_at FROM probe_history
+WHERE monitor_id = 'storefront-edge'
+  AND created_at BETWEEN TIMESTAMPTZ '2026-02-28 23:50:00+00' AND TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""

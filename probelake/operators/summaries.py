@@ -14,8 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probelake.operators.rollups import daily_aggregate
-from probelake.operators.results import with_monitor_rule
+from probelake.operators.results import CONFIGURED_RESULTS_SQL, with_monitor_rule
+from probelake.operators.rollups import DAILY_AGGREGATE_SQL, daily_aggregate
 from probelake.params import AS_OF, date_lit, ts_lit
 
 SUMMARY_COLUMNS = ["monitor_age", "latency_ms", "daily_downtime"]
@@ -86,3 +86,23 @@ def day_status(minutes: Column, failure_minutes: int = 15, degraded_minutes: int
     ratio = 1 - F.least(F.greatest(minutes, F.lit(0)), F.lit(1440)) / 1440.0
     status = F.when(minutes > failure_minutes, "down").when(minutes > degraded_minutes, "degraded").otherwise("healthy")
     return [ratio.alias("ratio"), status.alias("status")]
+
+
+# Reference SQL (DuckDB) of the summaries at as_of = 2026-03-01 00:00 UTC; '//' truncates like Spark's div.
+UPTIME_SUMMARY_SQL = f"""
+WITH d AS ({DAILY_AGGREGATE_SQL}), r AS (SELECT * FROM d WHERE date <= DATE '2026-03-01')
+SELECT monitor_id, CAST(count(*) AS INTEGER) AS monitor_age, CAST(sum(avg_latency_ms) // count(*) AS BIGINT) AS latency_ms,
+  map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER),
+                          'v': CAST(((100 - success_rate) * 1440) // 100 AS INTEGER)}})) AS daily_downtime
+FROM r GROUP BY monitor_id
+"""
+
+UPTIME_SUMMARY_RAW_SQL = f"""
+WITH c AS ({CONFIGURED_RESULTS_SQL}),
+d AS (SELECT monitor_id, CAST(created_at AS DATE) AS date, sum(latency_ms) // count(*) AS day_latency,
+             count_if(NOT ok) AS downtime
+      FROM c WHERE created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00' GROUP BY ALL)
+SELECT monitor_id, CAST(count(*) AS INTEGER) AS monitor_age, CAST(sum(day_latency) // count(*) AS BIGINT) AS latency_ms,
+  map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER), 'v': CAST(downtime AS INTEGER)}})) AS daily_downtime
+FROM d GROUP BY monitor_id
+"""
