@@ -35,8 +35,8 @@ def dq_monitor_targets(monitors: DataFrame) -> DataFrame:
 def dq_checker_refs(monitors: DataFrame, checkers: DataFrame) -> DataFrame:
     """Monitors listing a checker twice or naming an unregistered checker."""
     known = checker_names(checkers).select(F.col("checker_name").alias("checker_name")).distinct()
-    refs = (monitors.select("monitor_id", F.explode("checker_names").alias("checker_name"),
-                            F.monotonically_increasing_id().alias("monitor_row"))
+    refs = (monitors.withColumn("monitor_row", F.monotonically_increasing_id())
+            .select("monitor_row", "monitor_id", F.explode("checker_names").alias("checker_name"))
             .groupBy("monitor_row", "monitor_id", "checker_name").agg(F.count("*").alias("n")))
     dup = refs.where(F.col("n") > 1).select(F.lit("duplicate_checker").alias("rule"), "monitor_id", "checker_name")
     unknown = (refs.join(known, "checker_name", "left_anti")
