@@ -37,33 +37,40 @@ DEFAULT_EXPECTED_CODES = (200,)
 DEFAULT_INTERVAL_SECONDS = 60
 
 
-def _set(c: str) -> Column:
-    return F.col(c).isNotNull() & (F.col(c) != "")
+def effective_type_sql() -> str:
+    whens = " ".join(f"WHEN {column} != '' THEN '{kind}'" for column, kind in TYPE_BY_TARGET)
+    return f"CASE WHEN type IS NOT NULL AND type != '' THEN type {whens} ELSE 'http' END"
 
 
 def effective_type() -> Column:
     """Explicit type, else the type implied by the first target set, else http."""
-    expr = F.when(_set("type"), F.col("type"))
-    for column, kind in TYPE_BY_TARGET:
-        expr = expr.when(_set(column), F.lit(kind))
-    return expr.otherwise(F.lit("http"))
+    return F.expr(effective_type_sql())
 
 
 def effective_method() -> Column:
-    return F.coalesce(F.when(F.col("http.method") != "", F.col("http.method")),
-                      F.when(F.col("method") != "", F.col("method")), F.lit("GET"))
+    return F.expr("coalesce(nullif(http.method, ''), nullif(method, ''), 'GET')")
 
 
 def effective_url() -> Column:
-    return F.coalesce(F.when(F.col("http.url") != "", F.col("http.url")), F.col("url"))
+    return F.expr("coalesce(nullif(http.url, ''), url)")
+
+
+def effective_codes_sql() -> str:
+    default = ", ".join(str(c) for c in DEFAULT_EXPECTED_CODES)
+    return ("CASE WHEN size(http.expected_status_codes) > 0 THEN http.expected_status_codes "
+            "WHEN size(expected_status_codes) > 0 THEN expected_status_codes "
+            f"ELSE array({default}) END")
 
 
 def effective_codes() -> Column:
     """Nested codes if any, else legacy codes if any, else [200]; order and repeats kept."""
-    nested, legacy = F.col("http.expected_status_codes"), F.col("expected_status_codes")
-    return (F.when(F.size(nested) > 0, nested)
-            .when(F.size(legacy) > 0, legacy)
-            .otherwise(F.array(*[F.lit(c) for c in DEFAULT_EXPECTED_CODES])))
+    return F.expr(effective_codes_sql())
+
+
+def clean_names_sql(column: str) -> str:
+    cleaned = (f"array_distinct(filter(transform({column}, x -> regexp_replace(x, '(?U)^\\\\s+|\\\\s+$', '')), "
+               "x -> x != ''))")
+    return f"CASE WHEN size({cleaned}) > 0 THEN {cleaned} END"
 
 
 def clean_names(names: Column) -> Column:

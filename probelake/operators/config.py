@@ -35,7 +35,7 @@ def effective_http(monitors: DataFrame) -> DataFrame:
 
 def effective_alert_names(monitors: DataFrame) -> DataFrame:
     """Alert target list per monitors row: trimmed, blanks dropped, first of repeats kept."""
-    return monitors.select("monitor_id", cfg.clean_names(F.col("alert_names")).alias("alert_names"))
+    return monitors.selectExpr("monitor_id", f"{cfg.clean_names_sql('alert_names')} AS alert_names")
 
 
 def dim_monitors(monitors: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def dim_monitors(monitors: DataFrame) -> DataFrame:
         cfg.effective_type().alias("effective_type"),
         cfg.effective_codes().alias("expected_status_codes"),
         cfg.duration_seconds(F.col("interval")).alias("interval_seconds"),
-        cfg.clean_names(F.col("alert_names")).alias("alert_names"),
+        F.expr(cfg.clean_names_sql("alert_names")).alias("alert_names"),
         "checker_names",
     )
 
@@ -55,7 +55,12 @@ def monitor_rules(monitors: DataFrame) -> DataFrame:
 
     A monitor_id configured twice keeps one of its rows.
     """
-    return dim_monitors(monitors).dropDuplicates(["monitor_id"])
+    return monitors.selectExpr(
+        "monitor_id", "name", "description",
+        f"{cfg.effective_type_sql()} AS effective_type",
+        f"{cfg.effective_codes_sql()} AS expected_status_codes",
+        f"{cfg.clean_names_sql('alert_names')} AS alert_names",
+    ).dropDuplicates(["monitor_id"])
 
 
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
