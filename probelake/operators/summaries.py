@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.operators.results import CONFIGURED_RESULTS_SQL, with_monitor_rule
-from probelake.operators.rollups import DAILY_AGGREGATE_SQL, daily_aggregate
+from probelake.operators.rollups import DAILY_AGGREGATE_SQL, REGION_DAILY_AGGREGATE_SQL, daily_aggregate
 from probelake.params import AS_OF, date_lit, ts_lit
 
 SUMMARY_COLUMNS = ["monitor_age", "latency_ms", "daily_downtime"]
@@ -93,7 +93,7 @@ UPTIME_SUMMARY_SQL = f"""
 WITH d AS ({DAILY_AGGREGATE_SQL}), r AS (SELECT * FROM d WHERE date <= DATE '2026-03-01')
 SELECT monitor_id, CAST(count(*) AS INTEGER) AS monitor_age, CAST(sum(avg_latency_ms) // count(*) AS BIGINT) AS latency_ms,
   map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER),
-                          'v': CAST(((100 - success_rate) * 1440) // 100 AS INTEGER)}})) AS daily_downtime
+                          'v': CAST(((100 - CAST(success_rate AS INTEGER)) * 1440) // 100 AS INTEGER)}})) AS daily_downtime
 FROM r GROUP BY monitor_id
 """
 
@@ -106,3 +106,49 @@ SELECT monitor_id, CAST(count(*) AS INTEGER) AS monitor_age, CAST(sum(day_latenc
   map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER), 'v': CAST(downtime AS INTEGER)}})) AS daily_downtime
 FROM d GROUP BY monitor_id
 """
+
+REGION_SUMMARY_SQL = f"""
+WITH d AS ({REGION_DAILY_AGGREGATE_SQL}), r AS (SELECT * FROM d WHERE date <= DATE '2026-03-01')
+SELECT monitor_id, region, CAST(count(*) AS INTEGER) AS monitor_age,
+  CAST(sum(avg_latency_ms) // count(*) AS BIGINT) AS latency_ms,
+  map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER),
+                          'v': CAST(((100 - CAST(success_rate AS INTEGER)) * 1440) // 100 AS INTEGER)}})) AS daily_downtime
+FROM r GROUP BY monitor_id, region
+"""
+
+REGION_SUMMARY_RAW_SQL = f"""
+WITH c AS ({CONFIGURED_RESULTS_SQL}),
+d AS (SELECT monitor_id, region, CAST(created_at AS DATE) AS date, sum(latency_ms) // count(*) AS day_latency,
+             count_if(NOT ok) AS downtime
+      FROM c WHERE created_at < TIMESTAMPTZ '2026-03-01 00:00:00+00' GROUP BY ALL)
+SELECT monitor_id, region, CAST(count(*) AS INTEGER) AS monitor_age,
+  CAST(sum(day_latency) // count(*) AS BIGINT) AS latency_ms,
+  map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER), 'v': CAST(downtime AS INTEGER)}})) AS daily_downtime
+FROM d GROUP BY monitor_id, region
+"""
+
+# Roll-ups refreshed up to 2026-02-27 00:00 UTC; newer monitors fall back to raw rows.
+UPTIME_WITH_FALLBACK_SQL = f"""
+WITH c AS ({CONFIGURED_RESULTS_SQL}),
+daily AS (SELECT monitor_id, CAST(created_at AS DATE) AS date, CAST(avg(latency_ms) AS INTEGER) AS avg_latency_ms,
+                 CAST(count_if(ok) * 100 / count(*) AS SMALLINT) AS success_rate
+          FROM c WHERE created_at < TIMESTAMPTZ '2026-02-27 00:00:00+00' GROUP BY ALL),
+agg AS (SELECT monitor_id, 'aggregate' AS source, CAST(count(*) AS INTEGER) AS monitor_age,
+          CAST(sum(avg_latency_ms) // count(*) AS BIGINT) AS latency_ms,
+          map_from_entries(list({{'k': CAST(DATE '2026-03-01' - date AS INTEGER),
+                                  'v': CAST(((100 - CAST(success_rate AS INTEGER)) * 1440) // 100 AS INTEGER)}}))
+          AS daily_downtime
+        FROM daily WHERE date <= DATE '2026-03-01' GROUP BY monitor_id),
+raw AS ({UPTIME_SUMMARY_RAW_SQL})
+SELECT * FROM agg
+UNION ALL
+SELECT monitor_id, 'raw', monitor_age, latency_ms, daily_downtime FROM raw WHERE monitor_id NOT IN (SELECT monitor_id FROM agg)
+"""
+
+DAY_AVAILABILITY_SQL = f"""
+WITH s AS ({UPTIME_SUMMARY_SQL}), e AS (SELECT monitor_id, unnest(map_entries(daily_downtime)) AS kv FROM s)
+SELECT monitor_id, kv.key AS days_ago, kv.value AS minutes,
+  1 - least(greatest(kv.value, 0), 1440) / 1440.0 AS ratio,
+  CASE WHEN kv.value > 15 THEN 'down' WHEN kv.value > 10 THEN 'degraded' ELSE 'healthy' END AS status
+FROM e
+"""
