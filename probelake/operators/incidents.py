@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from probelake.functions.text import rfc3339, sha256_hex
 from probelake.operators.config import monitor_rules
+from probelake.operators.results import MONITOR_RULES_SQL
 from probelake.operators.verdicts import VERDICT_TIMELINE_SQL, empty_regions
 
 VERDICT_COLUMNS = ["status", "scope", "reason", "affected_regions"]
@@ -279,3 +280,55 @@ SELECT sha256(g.monitor_id || '|' || strftime(started_at, '%Y-%m-%d %H:%M:%S'))
   l_regions AS affected_regions, started_at, resolved_at
 FROM g LEFT JOIN m USING (monitor_id)
 """
+
+_NAMES_SQL = "SELECT monitor_id, coalesce(name, '') AS name FROM monitors QUALIFY row_number() OVER (PARTITION BY monitor_id) = 1"
+
+
+def _title_sql(status: str, scope: str) -> str:
+    return (f"CASE WHEN {status} = 'down' AND {scope} = 'global' THEN n.name || ' is experiencing a global outage' "
+            f"WHEN {status} = 'down' THEN n.name || ' is partially unavailable' "
+            f"WHEN {status} = 'degraded' THEN n.name || ' is experiencing regional degradation' "
+            "ELSE n.name || ' is healthy' END")
+
+
+# Reference SQL: impact and automatic title of every change.
+INCIDENT_IMPACT_SQL = f"""
+WITH c AS ({VERDICT_CHANGES_SQL}), n AS ({_NAMES_SQL})
+SELECT c.monitor_id, c.changed_at,
+  CASE WHEN status = 'healthy' THEN 'operational' WHEN status = 'down' AND scope = 'global' THEN 'major_outage'
+       WHEN status = 'down' THEN 'partial_outage' WHEN status = 'degraded' THEN 'degraded_performance'
+       ELSE 'unknown' END AS impact,
+  {_title_sql('status', 'scope')} AS title
+FROM c LEFT JOIN n USING (monitor_id)
+"""
+
+# Reference SQL: the event log, incidents numbered by openings.
+INCIDENT_EVENTS_SQL = f"""
+WITH c AS ({VERDICT_CHANGES_SQL}), n AS ({_NAMES_SQL}),
+k AS (SELECT *, status <> 'healthy' AND prev_status = 'healthy' AS opening,
+        sum(CASE WHEN status <> 'healthy' AND prev_status = 'healthy' THEN 1 ELSE 0 END)
+          OVER (PARTITION BY monitor_id ORDER BY changed_at ROWS UNBOUNDED PRECEDING) AS num FROM c),
+s AS (SELECT *, min(changed_at) OVER (PARTITION BY monitor_id, num) AS started_at FROM k WHERE num > 0)
+SELECT sha256(s.monitor_id || '|' || strftime(started_at, '%Y-%m-%d %H:%M:%S')) AS incident_id, s.monitor_id,
+  CASE WHEN opening THEN 'created' WHEN status = 'healthy' THEN 'resolved' ELSE 'updated' END AS event_type,
+  CASE WHEN status = 'healthy' AND NOT opening THEN {_title_sql('prev_status', 'prev_scope')}
+       ELSE {_title_sql('status', 'scope')} END AS title,
+  CASE WHEN status = 'healthy' AND NOT opening THEN 'Monitor recovered from ' || prev_scope || ' ' || prev_status
+       ELSE reason END AS body,
+  status, scope, changed_at AS created_at
+FROM s LEFT JOIN n USING (monitor_id)
+"""
+
+# Reference SQL: open incident per monitor.
+ACTIVE_INCIDENTS_SQL = f"""
+WITH i AS ({INCIDENTS_SQL})
+SELECT monitor_id, incident_id, status, scope, auto_title, auto_body, started_at FROM i WHERE resolved_at IS NULL
+QUALIFY row_number() OVER (PARTITION BY monitor_id ORDER BY started_at DESC, incident_id DESC) = 1
+"""
+
+# Reference SQL: transitions by previous status, status, scope and probe type.
+TRANSITION_COUNTS_SQL = f"""
+WITH c AS ({VERDICT_CHANGES_SQL}), m AS ({MONITOR_RULES_SQL})
+SELECT prev_status, status, scope, m.etype AS probe_type, count(*) AS transitions
+FROM c LEFT JOIN m USING (monitor_id) GROUP BY ALL
+"""
