@@ -23,21 +23,18 @@ VERDICT_COLUMNS = ["status", "scope", "reason", "affected_regions"]
 
 def verdict_changes(timeline: DataFrame) -> DataFrame:
     """Buckets whose verdict differs from the previous bucket of the monitor (first vs healthy)."""
-    w = Window.partitionBy("monitor_id").orderBy("bucket_start")
-    prev = {c: F.lag(c).over(w) for c in VERDICT_COLUMNS}
-    t = timeline.select(
+    w = "PARTITION BY monitor_id ORDER BY bucket_start"
+    t = timeline.selectExpr(
         "*",
-        F.coalesce(prev["status"], F.lit("healthy")).alias("prev_status"),
-        F.coalesce(prev["scope"], F.lit("healthy")).alias("prev_scope"),
-        F.coalesce(prev["reason"], F.lit("")).alias("prev_reason"),
-        F.coalesce(prev["affected_regions"], empty_regions()).alias("prev_regions"),
+        f"coalesce(lag(status) OVER ({w}), 'healthy') AS prev_status",
+        f"coalesce(lag(scope) OVER ({w}), 'healthy') AS prev_scope",
+        f"coalesce(lag(reason) OVER ({w}), '') AS prev_reason",
+        f"coalesce(lag(affected_regions) OVER ({w}), CAST(array() AS ARRAY<STRING>)) AS prev_regions",
     )
-    changed = ((F.col("status") != F.col("prev_status")) | (F.col("scope") != F.col("prev_scope"))
-               | (F.col("reason") != F.col("prev_reason"))
-               | (F.array_sort("affected_regions") != F.array_sort("prev_regions")))
-    return t.where(changed).select(
-        "monitor_id", F.col("bucket_start").alias("changed_at"), *VERDICT_COLUMNS,
-        "prev_status", "prev_scope", "prev_reason")
+    changed = ("status != prev_status OR scope != prev_scope OR reason != prev_reason "
+               "OR array_sort(affected_regions) != array_sort(prev_regions)")
+    return t.where(changed).selectExpr(
+        "monitor_id", "bucket_start AS changed_at", *VERDICT_COLUMNS, "prev_status", "prev_scope", "prev_reason")
 
 
 def impact(status: Column, scope: Column) -> Column:
@@ -70,18 +67,16 @@ def annotate_changes(changes: DataFrame) -> DataFrame:
 
     Changes that already carry ``incident_started_at`` keep it.
     """
-    opening = (F.col("status") != "healthy") & (F.col("prev_status") == "healthy")
-    if "incident_started_at" in changes.columns:
-        c = changes
-    else:
-        w = (Window.partitionBy("monitor_id").orderBy("changed_at")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        c = changes.withColumn("incident_started_at", F.max(F.when(opening, F.col("changed_at"))).over(w))
-    return c.select(
+    opening = "(status != 'healthy' AND prev_status = 'healthy')"
+    c = changes
+    if "incident_started_at" not in changes.columns:
+        running = "PARTITION BY monitor_id ORDER BY changed_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        c = changes.selectExpr("*", f"max(CASE WHEN {opening} THEN changed_at END) OVER ({running}) AS incident_started_at")
+    return c.selectExpr(
         "*",
-        F.when(F.col("incident_started_at").isNotNull(),
-               incident_id(F.col("monitor_id"), F.col("incident_started_at"))).alias("incident_id"),
-        F.when(opening, "created").when(F.col("status") == "healthy", "resolved").otherwise("updated").alias("event_type"),
+        "CASE WHEN incident_started_at IS NOT NULL THEN sha2(concat(monitor_id, '|', "
+        "date_format(incident_started_at, 'yyyy-MM-dd HH:mm:ss')), 256) END AS incident_id",
+        f"CASE WHEN {opening} THEN 'created' WHEN status = 'healthy' THEN 'resolved' ELSE 'updated' END AS event_type",
     )
 
 
@@ -91,11 +86,11 @@ def _names(monitors: DataFrame) -> DataFrame:
 
 def incidents(changes: DataFrame, monitors: DataFrame) -> DataFrame:
     """One record per incident: opened by a change away from healthy, resolved by the change back."""
-    a = annotate_changes(changes).where(F.col("incident_id").isNotNull())
-    unhealthy_at = F.when(F.col("status") != "healthy", F.col("changed_at"))
+    a = annotate_changes(changes).where("incident_id IS NOT NULL")
     g = (a.groupBy("incident_id", "monitor_id", "incident_started_at")
-         .agg(F.max(F.when(F.col("status") == "healthy", F.col("changed_at"))).alias("resolved_at"),
-              F.max_by(F.struct(*VERDICT_COLUMNS), unhealthy_at).alias("last")))
+         .agg(F.expr("max(CASE WHEN status = 'healthy' THEN changed_at END)").alias("resolved_at"),
+              F.expr("max_by(struct(status, scope, reason, affected_regions), "
+                     "CASE WHEN status != 'healthy' THEN changed_at END)").alias("last")))
     g = g.join(_names(monitors).select("monitor_id", "name"), "monitor_id", "left")
     resolved = F.col("resolved_at").isNotNull()
     return g.select(
