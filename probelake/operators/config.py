@@ -83,29 +83,30 @@ def checker_names(checkers: DataFrame) -> DataFrame:
 
 
 def checker_assignment(monitors: DataFrame, checkers: DataFrame) -> DataFrame:
-    """(monitor_id, checker_name) pairs: every checker when a monitor names none, else the named ones.
+    """(monitor_id, checker_name) per monitors row: every checker when it names none, else the named ones.
 
     Both sides are turned into an equi-join key (all?, name): a monitor that
     names no checker carries (true, '') and every checker also offers a
     (true, '') key, so no cross product is planned.
     """
     named = F.coalesce(F.size("checker_names") > 0, F.lit(False))
-    wanted = monitors.select(
-        "monitor_id",
+    wanted = with_row_id(monitors, "monitor_row").select(
+        "monitor_row", "monitor_id",
         F.explode(F.when(named, F.transform("checker_names", lambda n: F.struct(F.lit(False).alias("all"), n.alias("name"))))
                   .otherwise(F.array(F.struct(F.lit(True).alias("all"), F.lit("").alias("name"))))).alias("k"),
-    ).select("monitor_id", F.col("k.all").alias("all"), F.col("k.name").alias("name"))
+    ).select("monitor_row", "monitor_id", F.col("k.all").alias("all"), F.col("k.name").alias("name"))
     offered = checker_names(checkers).select("checker_name").distinct().select(
         "checker_name",
         F.explode(F.array(F.struct(F.lit(False).alias("all"), F.col("checker_name").alias("name")),
                           F.struct(F.lit(True).alias("all"), F.lit("").alias("name")))).alias("k"),
     ).select("checker_name", F.col("k.all").alias("all"), F.col("k.name").alias("name"))
-    return (wanted.join(offered, ["all", "name"]).select("monitor_id", "checker_name").distinct())
+    pairs = wanted.join(offered, ["all", "name"]).select("monitor_row", "monitor_id", "checker_name").distinct()
+    return pairs.drop("monitor_row")
 
 
 def checker_groups(monitors: DataFrame, groups: DataFrame, checkers: DataFrame) -> DataFrame:
     """Per checker, each group restricted to the members that checker runs (order and repeats kept)."""
-    assigned = checker_assignment(monitors, checkers).withColumnRenamed("monitor_id", "member_id")
+    assigned = checker_assignment(monitors, checkers).distinct().withColumnRenamed("monitor_id", "member_id")
     members = with_row_id(groups, "group_row").select(
         "group_row", "group_id", F.posexplode("monitor_ids").alias("position", "member_id"))
     return (members.join(assigned, "member_id")
@@ -181,7 +182,9 @@ WHERE monitor_id NOT IN (SELECT unnest(monitor_ids) FROM monitor_groups WHERE mo
 """
 
 CHECKER_ASSIGNMENT_SQL = """
-WITH c AS (SELECT DISTINCT CASE WHEN name <> '' THEN name ELSE region END AS checker_name FROM checkers)
-SELECT DISTINCT m.monitor_id, c.checker_name FROM monitors m JOIN c
-  ON coalesce(len(m.checker_names), 0) = 0 OR list_contains(m.checker_names, c.checker_name)
+WITH c AS (SELECT DISTINCT CASE WHEN name <> '' THEN name ELSE region END AS checker_name FROM checkers),
+m AS (SELECT row_number() OVER () AS monitor_row, * FROM monitors)
+SELECT monitor_id, checker_name FROM (
+  SELECT DISTINCT m.monitor_row, m.monitor_id, c.checker_name FROM m JOIN c
+    ON coalesce(len(m.checker_names), 0) = 0 OR list_contains(m.checker_names, c.checker_name))
 """
