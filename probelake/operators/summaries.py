@@ -65,15 +65,44 @@ def uptime_with_fallback(history: DataFrame, monitors: DataFrame, as_of: datetim
     """Summary per configured monitor seen before ``as_of``: from roll-ups if any, else raw.
 
     The roll-up table holds rows computed from history before
-    ``refreshed_at`` (default: ``as_of``); monitors newer than the last
-    refresh are summarized from raw rows.
+    ``refreshed_at`` (default: ``as_of``); monitors without roll-up rows are
+    summarized from raw rows.  Both paths come from one scan and one
+    per-(monitor, day) aggregation with conditional sums, then one
+    per-monitor aggregation that builds both summaries and keeps one.
     """
     refreshed_at = refreshed_at or as_of
-    rollup = daily_aggregate(history.where(F.col("created_at") < ts_lit(refreshed_at)), monitors)
-    agg = summary_from_rollup(rollup, as_of).withColumn("source", F.lit("aggregate"))
-    raw = (summary_from_raw(raw_rows(history, monitors), as_of)
-           .join(agg.select("monitor_id"), "monitor_id", "left_anti").withColumn("source", F.lit("raw")))
-    return agg.unionByName(raw).select("monitor_id", "source", *SUMMARY_COLUMNS)
+    r = raw_rows(history, monitors).where(F.col("created_at") < ts_lit(max(as_of, refreshed_at)))
+    before_as_of = F.col("created_at") < ts_lit(as_of)
+    refreshed = F.col("created_at") < ts_lit(refreshed_at)
+    per_day = (r.groupBy("monitor_id", F.to_date("created_at").alias("date"))
+               .agg(F.count_if(before_as_of).alias("n"),
+                    F.sum(F.when(before_as_of, F.col("latency_ms"))).alias("lat"),
+                    F.count_if(before_as_of & ~F.col("ok")).alias("down"),
+                    F.count_if(refreshed).alias("n_r"),
+                    F.avg(F.when(refreshed, F.col("latency_ms"))).alias("avg_r"),
+                    F.count_if(refreshed & F.col("ok")).alias("ok_r")))
+    days = F.datediff(date_lit(as_of), F.col("date"))
+    in_rollup = (F.col("n_r") > 0) & (F.col("date") <= date_lit(as_of))
+    day_avg = F.bround(F.col("avg_r")).cast("int")
+    day_rate = F.bround(F.col("ok_r") * 100.0 / F.col("n_r")).cast("smallint")
+    agg_down = F.expr("((100 - CAST(bround(ok_r * 100.0 / n_r) AS SMALLINT)) * 1440) div 100").cast("int")
+    raw_day = F.col("n") > 0
+    summary = per_day.groupBy("monitor_id").agg(
+        F.count_if(in_rollup).cast("int").alias("age_a"),
+        F.sum(F.when(in_rollup, day_avg)).alias("sum_a"),
+        F.map_from_entries(F.collect_list(F.when(in_rollup, F.struct(days.alias("k"), agg_down.alias("v"))))).alias("dt_a"),
+        F.count_if(raw_day).cast("int").alias("age_r"),
+        F.sum(F.when(raw_day, F.expr("lat div n"))).alias("sum_r"),
+        F.map_from_entries(F.collect_list(F.when(raw_day, F.struct(days.alias("k"), F.col("down").cast("int").alias("v"))))).alias("dt_r"),
+    )
+    use_agg = F.col("age_a") > 0
+    return (summary.where(F.col("age_r") > 0).select(
+        "monitor_id",
+        F.when(use_agg, "aggregate").otherwise("raw").alias("source"),
+        F.when(use_agg, F.col("age_a")).otherwise(F.col("age_r")).alias("monitor_age"),
+        F.when(use_agg, F.expr("sum_a div age_a")).otherwise(F.expr("sum_r div age_r")).cast("long").alias("latency_ms"),
+        F.when(use_agg, F.col("dt_a")).otherwise(F.col("dt_r")).alias("daily_downtime"),
+    ))
 
 
 def day_availability(summary: DataFrame, failure_minutes: int = 15, degraded_minutes: int = 10) -> DataFrame:
