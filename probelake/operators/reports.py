@@ -266,3 +266,20 @@ SELECT monitor_id, region, status_code, success, failure_reason, created_at FROM
 WHERE monitor_id = 'storefront-edge'
   AND created_at BETWEEN TIMESTAMPTZ '2026-02-28 23:50:00+00' AND TIMESTAMPTZ '2026-03-01 00:00:00+00'
 """
+
+
+def _recent_events_sql() -> str:
+    from probelake.operators.incidents import INCIDENT_EVENTS_SQL
+
+    return f"""
+WITH e AS ({INCIDENT_EVENTS_SQL}),
+m AS (SELECT * FROM monitors QUALIFY row_number() OVER (PARTITION BY monitor_id) = 1),
+t AS (SELECT e.*, CASE WHEN coalesce(trim(m.name), '') <> '' THEN m.name ELSE e.monitor_id END AS monitor_name,
+        row_number() OVER (ORDER BY e.created_at DESC, e.incident_id DESC, e.event_type DESC) AS rank
+      FROM e LEFT JOIN m USING (monitor_id))
+SELECT CAST(rank AS INTEGER) AS rank, incident_id, monitor_id, monitor_name, event_type, title, created_at
+FROM t WHERE rank <= 5
+"""
+
+
+RECENT_EVENTS_SQL = _recent_events_sql()

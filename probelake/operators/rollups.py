@@ -123,3 +123,8 @@ SELECT DISTINCT monitor_id, CAST(created_at AS DATE) AS date FROM probe_history
 WHERE created_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' - INTERVAL 90 DAY
   AND created_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00'
 """
+
+# Reference SQL: closed days before 2026-03-01, the rows of 2026-02-28, and closed days plus a fresh last day.
+HISTORY_BEFORE_SQL = f"SELECT * FROM ({DAILY_AGGREGATE_SQL}) WHERE date < DATE '2026-03-01'"
+HISTORY_FOR_DATE_SQL = f"SELECT * FROM ({DAILY_AGGREGATE_SQL}) WHERE date = DATE '2026-02-28'"
+HISTORY_PLUS_TODAY_SQL = f"SELECT * FROM ({DAILY_AGGREGATE_SQL}) WHERE date <= DATE '2026-02-28'"
