@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.llm import decontamination, language_id, license_scan, secret_scan
+from probelake.llm import decontamination, html_text, language_id, license_scan, secret_scan, source_mixing, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -41,3 +41,20 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.contained_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 0 of 5."""
+    docs, labels = table(spark, base, "documents"), table(spark, base, "labels")
+    found = toxicity.score(docs, labels, learn=fold(5) > 1, calibrate=fold(5) == 1)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted", "evidence")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a mix with source weights 5, 2, 1 takes of every document."""
+    return source_mixing.mix(table(spark, base, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def page_text(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(table(spark, base, "pages"))
