@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.llm import decontamination, html_text, language_id, license_scan, secret_scan, source_mixing, toxicity
+from probelake.llm import (decontamination, embedding_dedup, html_text, jaccard_join, language_id, license_scan,
+                           secret_scan, source_mixing, substring_dedup, toxicity)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -58,3 +59,18 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def page_text(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_text(table(spark, base, "pages"))
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with the same label."""
+    return embedding_dedup.near_duplicates(table(spark, base, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return jaccard_join.classes(table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that repeat in the corpus."""
+    return substring_dedup.without_repeats(table(spark, base, "documents")).drop("kept_text")

@@ -47,21 +47,21 @@ def _finder() -> Callable[..., Iterable[tuple]]:
     patterns = [(re.compile(p, re.ASCII), group, least) for p, group, least in (BASE | ADDED).values()]
 
     def joined(spans: list[tuple]) -> str:
-        return ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end, _ in spans)
+        return ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end, *_ in spans)
 
     def find(doc_id: int, owner: str | None, text: str | None) -> list[tuple]:
         text, spans = text or "", []
         for kind, (pattern, group, least) in enumerate(patterns):
             for match in pattern.finditer(text):
                 if len(match[group]) >= least:
-                    spans.append((match.start(), kind, match.end(), match[group]))
+                    spans.append((match.start(), kind, match.end(), *match.span(group)))
         spans.sort()
         base = [span for span in spans if span[1] < len(BASE)]
-        count = Counter(kind for _, kind, _, _ in base)
+        count = Counter(span[1] for span in base)
+        values = [text[start:end] for *_, start, end in spans]
         return [(doc_id, owner, count[0], count[1], count[2], sha256(joined(base).encode()).hexdigest(), joined(spans),
-                 [xxhash.xxh64_intdigest(value) - 2**63 for _, _, _, value in spans],
-                 [start for start, _, _, _ in spans], [end for _, _, end, _ in spans],
-                 [int(_entropy(value) >= LEAST_ENTROPY) for _, _, _, value in spans])]
+                 [xxhash.xxh64_intdigest(value) - 2**63 for value in values], [start for *_, start, _ in spans],
+                 [end for *_, end in spans], [int(_entropy(value) >= LEAST_ENTROPY) for value in values])]
 
     return find
 
@@ -100,7 +100,7 @@ def scan(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY) -> DataFram
 
 
 def mask(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY, put: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every live-looking credential replaced; all rows and columns stay.
+    """``docs`` with the value of every live-looking credential replaced; all rows and columns stay.
 
     Overlapping spans are replaced as one.  ``n_chars`` follows the new text if
     there is such a column.  Rows without an id keep their text.

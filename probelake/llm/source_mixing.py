@@ -101,3 +101,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, epochs: float = 1.5
     return (rows.withColumn("end", end)
             .join(quotas, F.col("of").eqNullSafe(F.col("its")) & (F.col("shard") == F.col("part")))
             .select("doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken")))
+
+
+def mixed(docs: DataFrame, **how) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``words_taken``; ids name one row each."""
+    taken = mix(docs, **how).where("taken > 0").groupBy(F.col("doc_id").alias("its")).agg(F.max("taken").alias("words_taken"))
+    return docs.drop("words_taken").join(taken, F.col("doc_id").eqNullSafe(F.col("its"))).drop("its")

@@ -25,6 +25,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
+    """``docs`` but for the rows whose doc_id is among ``ids``; rows without an id stay.
+
+    The ids are written first, so that Spark knows their size and shuffles the
+    texts only where there are too many to send to every task.
+    """
+    gone = saved(ids.select(ids[0].alias("gone")).where("gone IS NOT NULL").distinct(), job)
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+
+
 def map_rows(df: DataFrame, columns: list, make: Callable[[], Callable[..., Iterable[tuple]]],
              schema: dict[str, str]) -> DataFrame:
     """Apply a Python function to every row in Arrow batches.
