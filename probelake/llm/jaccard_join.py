@@ -15,12 +15,13 @@ from functools import partial
 from math import ceil, log
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.llm.components import components
 from probelake.llm.linking import links, shared_buckets
-from probelake.llm.tables import map_rows, saved, without
+from probelake.llm.tables import map_rows, packed, saved, without
 from probelake.llm.words import mix, plain, shingle_set
 
 WORDS = 5
@@ -39,13 +40,13 @@ def runs_needed(similarity: float, recall: float, depth: int) -> int:
 
 
 def _paths(runs: int, depth: int) -> Callable[..., Iterable[tuple]]:
-    seeds = mix(np.arange(1, _HASHES + 1, dtype=np.uint64))
+    seeds = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def paths(doc_id: int, text: str | None) -> list[tuple]:
         shingles = shingle_set(plain(text), WORDS)
         if not len(shingles):
             return [(doc_id, None, 0, None)]
-        sampled = np.array([mix(shingles ^ seed).min() for seed in seeds])
+        sampled = np.array([((shingles ^ (seed >> np.uint64(7))) * seed).min() for seed in seeds])
         node, path = mix(np.arange(runs, dtype=np.uint64) + np.uint64(1 << 32)), []
         for _ in range(depth):
             node = mix(node ^ sampled[node % np.uint64(_HASHES)])
@@ -57,8 +58,8 @@ def _paths(runs: int, depth: int) -> Callable[..., Iterable[tuple]]:
 
 
 def _similar(similarity: float, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of shingle sets with at least the given Jaccard similarity."""
-    sets = [np.frombuffer(one, dtype=np.uint64) for one in data]
+    """Pairs of shingle sets, as upper halves of their hashes, with at least the given Jaccard similarity."""
+    sets = [np.frombuffer(one, dtype=np.uint32) for one in data]
     sizes = np.array([len(one) for one in sets])
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner, shared = np.repeat(np.arange(len(sets)), sizes), uses > 1
@@ -93,28 +94,34 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     sketches = saved(map_rows(docs, ["doc_id", "text"], partial(_paths, runs, depth), {
         "doc_id": "bigint", "key": "bigint", "size": "bigint", "paths": "array<bigint>"}), "shingle-paths")
     known = sketches.where("key IS NOT NULL AND doc_id IS NOT NULL")
-    first = saved(known.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "text-classes")
-    paths = known.join(first.select("id", F.col("key").alias("its")), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("its")))
-    paths = paths.dropDuplicates(["id"]).select("id", F.col("size").alias("load"), F.explode(F.transform(
+    first = saved(known.groupBy("key").agg(F.min(F.struct("doc_id", "size", "paths")).alias("f"), F.count("*").alias("copies"))
+                  .select("key", "copies", F.col("f.doc_id").alias("id"), F.col("f.size").alias("load"), "f.paths"), "text-classes")
+    codes = first.select("id", "load", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.slice("paths", run * depth + 1, depth))).alias("path"))
-    codes = paths.withColumn("code", F.col("path")[0])
+    codes = codes.withColumn("code", F.col("path")[0])
     for level in range(1, depth):
-        large = codes.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") > bucket).withColumnRenamed("code", "large")
+        large = saved(codes.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") > bucket)
+                      .select(F.col("code").alias("large")), "large-buckets")
         codes = codes.join(large, F.col("code") == F.col("large"), "left").withColumn(
-            "code", F.when(F.col("large").isNull(), F.col("code")).otherwise(F.col("path")[level])).drop("large", "n")
-    shared = saved(shared_buckets(codes.select("id", "code", "load")), "shared-buckets")
+            "code", F.when(F.col("large").isNull(), F.col("code")).otherwise(F.col("path")[level])).drop("large")
+    shared = saved(shared_buckets(codes.select("id", "code", "load")).join(first.select("id", "copies"), "id"), "shared-buckets")
 
     def sets() -> Callable[..., Iterable[tuple]]:
-        return lambda id, codes, parts, copies, text: [(id, copies, codes, parts, shingle_set(plain(text), WORDS).tobytes())]
+        decoder = zstandard.ZstdDecompressor()
 
-    rows = docs.select("doc_id", "text").join(
-        shared.join(first.drop("key"), "id"), F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
-    found = saved(links(map_rows(rows, ["id", "codes", "parts", "copies", "text"], sets, {
+        def halves(id: int, codes: list[int], parts: list[int], copies: int, text: bytes) -> list[tuple]:
+            shingles = shingle_set(decoder.decompress(text).split(), WORDS)
+            return [(id, copies, codes, parts, (shingles >> np.uint64(32)).astype(np.uint32).tobytes())]
+
+        return halves
+
+    rows = packed(docs).join(shared, F.col("doc_id") == F.col("id")).dropDuplicates(["id"])
+    found = saved(links(map_rows(rows, ["id", "codes", "parts", "copies", "packed"], sets, {
         "id": "bigint", "copies": "bigint", "codes": "array<bigint>", "parts": "array<bigint>", "data": "binary"}),
         partial(_similar, similarity)), "text-links")
     joined = components(found.select(F.col("id").alias("src"), F.col("peer").alias("dst")))
     count = found.groupBy("id").agg(F.sum("links").alias("links"))
-    result = first.join(count, "id", "left").join(joined, "id", "left").select(
+    result = first.select("key", "id", "copies").join(count, "id", "left").join(joined, "id", "left").select(
         F.col("key").alias("its"), "id", F.coalesce("component", "id").alias("component"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     same = (F.col("key") == F.col("its")) & F.col("doc_id").isNotNull()

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.llm.tables import map_rows, saved
+from probelake.llm.tables import map_rows, packed, saved
 from probelake.llm.words import ngrams, plain, spans, word_hashes
 
 WINDOW = 35
@@ -57,11 +57,6 @@ def _anchored(window: int) -> Callable[..., Iterable[tuple]]:
     return stretches
 
 
-def _packer() -> Callable[..., Iterable[tuple]]:
-    coder = zstandard.ZstdCompressor(level=1)
-    return lambda doc_id, text: [(doc_id, coder.compress((text or "").encode("utf-8", "replace")))]
-
-
 def _windows(window: int) -> Callable[..., Iterable[tuple]]:
     decoder = zstandard.ZstdDecompressor()
 
@@ -116,10 +111,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Stretches that occur as a whole elsewhere are repeated from end to end.
     whole = shared.join(kinds.where("places > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "count")
 
-    packed = map_rows(docs, ["doc_id", "text"], _packer, {"doc_id": "bigint", "packed": "binary"})
+    texts = packed(docs)
     compare = kinds.where("open").groupBy(F.col("at.doc_id").alias("its")).agg(
         F.collect_list(F.struct("at.start", "at.count", "places")).alias("s"))
-    compare = packed.join(compare, F.col("doc_id") == F.col("its")).dropDuplicates(["doc_id"]).select(
+    compare = texts.join(compare, F.col("doc_id") == F.col("its")).dropDuplicates(["doc_id"]).select(
         "doc_id", "packed", F.col("s.start").alias("start"), F.col("s.count").alias("count"), F.col("s.places").alias("places"))
     windows = saved(map_rows(compare, ["doc_id", "packed", "start", "count", "places"], partial(_windows, window), {
         "doc_id": "bigint", "start": "array<bigint>", "hash": "array<bigint>", "places": "array<bigint>"}), "open-windows")
@@ -129,7 +124,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     repeats = whole.unionByName(single).groupBy(F.col("doc_id").alias("its")).agg(
         F.collect_list(F.struct("start", "count")).alias("s"))
-    rows = packed.join(repeats, F.col("doc_id") == F.col("its"), "left").select(
+    rows = texts.join(repeats, F.col("doc_id") == F.col("its"), "left").select(
         "doc_id", "packed", F.col("s.start").alias("start"), F.col("s.count").alias("count"))
     return map_rows(rows, ["doc_id", "packed", "start", "count"], partial(_remover, window), {
         "doc_id": "bigint", "n_words": "bigint", "n_removed": "bigint", "kept_sha256": "string", "kept_text": "string"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from probelake.session import workspace
@@ -55,3 +56,13 @@ def map_rows(df: DataFrame, columns: list, make: Callable[[], Callable[..., Iter
                         [pa.array(values, ARROW[kind]) for values, kind in zip(zip(*rows), types)], list(schema))
 
     return df.select(*columns).mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
+
+
+def _packer() -> Callable[..., Iterable[tuple]]:
+    coder = zstandard.ZstdCompressor(level=1)
+    return lambda doc_id, text: [(doc_id, coder.compress((text or "").encode("utf-8", "replace")))]
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed``: whole texts in UTF-8, compressed to go through a shuffle; null is empty."""
+    return map_rows(docs, ["doc_id", "text"], _packer, {"doc_id": "bigint", "packed": "binary"})
