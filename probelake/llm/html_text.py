@@ -3,9 +3,11 @@
 Pages of one host come from one template.  A few pages of a host are parsed
 and aligned by simple tree matching: nodes whose text is the same on the
 aligned pages belong to the template, nodes whose text varies are slots.  The
-wrapper of a host lists its template nodes.  Every page is then read against
-the wrapper of its host: elements that never hold main text are left out, and
-so are template nodes; the text of the other slots is the content.
+wrapper of a host names the element that most of the varying text lies in, and
+lists the template nodes.  Every page is then read against the wrapper of its
+host: the text in that element is the content, without elements that never
+hold main text and without template nodes.  What an article element holds is
+the page's own, even if other pages repeat it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ RAW = frozenset("script style textarea title noscript iframe template svg".split
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("address article blockquote body br dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr"
                    " html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+CONTAINERS = frozenset("div section article main td".split())
+# Share of a host's varying text that its content element holds.
+MOST = 0.8
 CLOSES_P = BLOCKS - {"br"}
 # Words of class, id and role that mark parts beside the article.
 BESIDE = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|newsletter|subscribe"
@@ -100,7 +105,7 @@ def parse(html: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         elif tag not in VOID and (tag in BLOCKS or tag in SKIPPED):
             marks = " ".join(_MARK.findall(match[3]))
             above = stack[-1]
-            node = Node(tag, f"{above.path}/{tag}", above.skipped or tag in SKIPPED and not (
+            node = Node(tag, above.path if tag in ("html", "body") else f"{above.path}/{tag}", above.skipped or tag in SKIPPED and not (
                 tag == "header" and "article" in above.path) or bool(
                     tag not in ("body", "html", "article", "main") and (BESIDE.search(marks) or _HIDDEN.search(match[3]))))
             above.children.append(node)
@@ -136,16 +141,22 @@ def _cut(node: Node, left: int) -> int:
 
 
 def wrapper(pages: list[str], constant: float = CONSTANT) -> list[str]:
-    """Template entries (path, then the text) that pages of one host share."""
+    """The path of the content element, and template entries (path, tab, text) that pages of one host share."""
     trees = [parse(html)[0] for html in pages]
     for tree in trees:
         _cut(tree, WRAPPER_NODES)
-    seen = Counter()
+    seen, varying = Counter(), Counter()
     for i, tree in enumerate(trees):
         for other in trees[i + 1:]:
-            seen.update({f"{x.path}\t{text}" for x, y in aligned(tree, other) for text in set(x.blocks) & set(y.blocks)})
+            for x, y in aligned(tree, other):
+                seen.update(f"{x.path}\t{text}" for text in set(x.blocks) & set(y.blocks))
+                slot = 0 if x.skipped else sum(len(text) for text in set(x.blocks) - set(y.blocks))
+                steps = x.path.split("/")
+                varying.update({"/".join(steps[:k + 1]): slot for k, tag in enumerate(steps) if slot and tag in CONTAINERS})
+    most = MOST * max(varying.values(), default=0)
+    content = max((path for path, size in varying.items() if size >= most), key=len, default=None)
     pairs = len(trees) * (len(trees) - 1) / 2
-    return sorted(entry for entry, n in seen.items() if n >= constant * pairs)
+    return [content] * bool(content) + sorted(entry for entry, n in seen.items() if n >= constant * pairs)
 
 
 def host(url: Column) -> Column:
@@ -171,9 +182,12 @@ def wrappers(pages: DataFrame, samples: int = WRAPPER_PAGES) -> DataFrame:
 def _extractor() -> Callable[..., Iterable[tuple]]:
     def extract(page_id: int, url: str | None, html: str | None, template: list[str] | None) -> list[tuple]:
         known = set(template or ())
+        content = next((entry for entry in known if "\t" not in entry), "")
         _, blocks = parse(html)
-        articles = [(node, text) for node, text in blocks if "/article" in node.path or "/main" in node.path]
-        kept = [text for node, text in articles or blocks if not node.skipped and f"{node.path}\t{text}" not in known]
+        inside = [(node, text) for node, text in blocks if f"{node.path}/".startswith(f"{content}/")] or blocks
+        articles = [(node, text) for node, text in inside if "/article" in node.path or "/main" in node.path]
+        kept = [text for node, text in articles or inside
+                if not node.skipped and (articles or f"{node.path}\t{text}" not in known)]
         text = "\n".join(kept)
         return [(page_id, url, text, len(text))]
 
