@@ -82,7 +82,7 @@ def _targets(targets: DataFrame) -> DataFrame:
 def routed_pairs(messages: DataFrame, targets: DataFrame, dedupe: bool = True) -> DataFrame:
     """(message, target) pairs: all enabled targets when a message names none, else exact name matches."""
     m = unique_messages(messages) if dedupe else messages
-    wants_all = F.coalesce(F.size("alert_names"), F.lit(0)) == 0
+    wants_all = F.col("alert_names").isNull() | (F.size("alert_names") == 0)
     keys = F.when(wants_all, F.array(F.struct(F.lit(True).alias("all"), F.lit("").alias("name")))).otherwise(
         F.transform(F.array_distinct(F.filter("alert_names", lambda n: n != "")),
                     lambda n: F.struct(F.lit(False).alias("all"), n.alias("name"))))

@@ -63,7 +63,7 @@ def dq_alert_names(targets: DataFrame) -> DataFrame:
     t = targets.select("provider", trim_ws(F.col("name")).alias("tname"))
     blank = t.where(F.col("tname") == "").select(
         F.lit("blank_name").alias("rule"), F.col("provider").alias("object"), F.lit("").alias("detail"))
-    dup = (t.where(F.col("tname") != "").groupBy("tname").count().where(F.col("count") > 1)
+    dup = (t.where(F.col("tname").isNotNull()).groupBy("tname").count().where(F.col("count") > 1)
            .select(F.lit("duplicate_name").alias("rule"), F.col("tname").alias("object"),
                    F.col("count").cast("string").alias("detail")))
     return blank.unionByName(dup)

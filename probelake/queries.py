@@ -324,10 +324,12 @@ def uptime_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_report(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
-    """Region breakdown of one configured monitor: roll-up summaries, else raw ones."""
+    """Region breakdown of one monitor: roll-up summaries, else raw ones; an id not configured is an error."""
     from pyspark.sql import functions as F
 
     t = _t(spark, base)
+    if t.monitors.where(F.col("monitor_id") == monitor_id).isEmpty():
+        raise ValueError(f"monitor {monitor_id!r} is not configured")
     agg = _region_summary(t).where(F.col("monitor_id") == monitor_id)
     raw = sm.summary_from_raw(sm.raw_rows(t.probe_history, t.monitors), AS_OF, ("monitor_id", "region")).where(
         F.col("monitor_id") == monitor_id)
