@@ -1,4 +1,4 @@
-"""Alert routing, presentation, payloads, suppression, digests and delivery outcomes.
+"""Alert routing, presentation, payloads, repeat-down suppression and delivery outcomes.
 
 Alert messages are read with at-least-once delivery in mind: repeated
 message ids are exact copies and count once.  The targets table is fixed
@@ -8,17 +8,11 @@ equi-join rather than a cross product.
 
 from __future__ import annotations
 
-from datetime import datetime
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from probelake.functions.text import rfc3339, sha256_hex
-from probelake.operators import alert_machine
 from probelake.operators.config import enabled_targets
-from probelake.params import AS_OF
 
 DEFAULT_SUPPRESS_MINUTES = 15
 
@@ -79,22 +73,24 @@ def _targets(targets: DataFrame) -> DataFrame:
     return enabled_targets(targets)
 
 
-def routed_pairs(messages: DataFrame, targets: DataFrame, dedupe: bool = True) -> DataFrame:
-    """(message, target) pairs: all enabled targets when a message names none, else exact name matches."""
-    m = unique_messages(messages) if dedupe else messages
+def routed_pairs(messages: DataFrame, targets: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """(message, target) pairs: all enabled targets when a message names none, else exact name matches.
+
+    ``carried`` names the message columns to keep beside the id.
+    """
+    kept = ["message_id", *(carried or [])]
+    m = unique_messages(messages)
     wants_all = F.col("alert_names").isNull() | (F.size("alert_names") == 0)
     keys = F.when(wants_all, F.array(F.struct(F.lit(True).alias("all"), F.lit("").alias("name")))).otherwise(
         F.transform(F.array_distinct(F.filter("alert_names", lambda n: n != "")),
                     lambda n: F.struct(F.lit(False).alias("all"), n.alias("name"))))
-    wanted = m.select("message_id", F.explode(keys).alias("k")).select(
-        "message_id", F.col("k.all").alias("all"), F.col("k.name").alias("name"))
+    wanted = m.select(*kept, F.explode(keys).alias("wanted"))
     t = _targets(targets)
     offered = t.select(
         F.col("name").alias("target_name"), "provider", "url", "suppress_window_minutes", "digest_interval_minutes",
         F.explode(F.array(F.struct(F.lit(False).alias("all"), F.col("name").alias("name")),
-                          F.struct(F.lit(True).alias("all"), F.lit("").alias("name")))).alias("k"),
-    ).select("*", F.col("k.all").alias("all"), F.col("k.name").alias("name")).drop("k")
-    return wanted.join(offered, ["all", "name"]).drop("all", "name")
+                          F.struct(F.lit(True).alias("all"), F.lit("").alias("name")))).alias("wanted"))
+    return wanted.join(offered, "wanted").drop("wanted")
 
 
 def alert_routing(messages: DataFrame, targets: DataFrame) -> DataFrame:
@@ -116,15 +112,21 @@ def alert_routing(messages: DataFrame, targets: DataFrame) -> DataFrame:
                     selection.alias("selection"))
 
 
+def push_downs(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    """Down alerts per push target, with the start of the suppression window that ends at each."""
+    minutes = F.coalesce("suppress_window_minutes", F.lit(DEFAULT_SUPPRESS_MINUTES))
+    return (routed_pairs(messages.where(F.col("status") == "down"), targets, ["monitor_id", "occurred_at"])
+            .where(F.col("provider") == "ntfy")
+            .select("target_name", "message_id", "monitor_id", "occurred_at",
+                    (F.col("occurred_at") - F.make_dt_interval(mins=minutes)).alias("window_start")))
+
+
 def alert_suppression(messages: DataFrame, targets: DataFrame) -> DataFrame:
     """Down alerts per push target: suppressed when the previous down to that target was within the window."""
-    pairs = routed_pairs(messages, targets).where(F.col("provider") == "ntfy")
-    downs = (unique_messages(messages).where(F.col("status") == "down")
-             .select("message_id", "monitor_id", "occurred_at").join(pairs, "message_id"))
+    downs = push_downs(messages, targets)
     w = Window.partitionBy("target_name", "monitor_id").orderBy("occurred_at", "message_id")
-    minutes = F.coalesce("suppress_window_minutes", F.lit(DEFAULT_SUPPRESS_MINUTES))
     prev = F.lag("occurred_at").over(w)
-    suppressed = F.coalesce(prev > F.col("occurred_at") - F.make_dt_interval(mins=minutes), F.lit(False))
+    suppressed = F.coalesce(prev > F.col("window_start"), F.lit(False))
     return downs.select("target_name", "message_id", "monitor_id", "occurred_at", suppressed.alias("suppressed"))
 
 
@@ -143,56 +145,19 @@ def delivery_outcomes(attempts: DataFrame) -> DataFrame:
             .withColumn("acked", F.col("delivered_targets") > 0))
 
 
-_ACTIONS = T.StructType([
-    T.StructField("target_name", T.StringType()), T.StructField("monitor_id", T.StringType()),
-    T.StructField("message_id", T.LongType()), T.StructField("action", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("at", T.TimestampType()),
-    T.StructField("text", T.StringType()),
-])
-
-
-def alert_digest(messages: DataFrame, targets: DataFrame, attempts: DataFrame, until: datetime = AS_OF) -> DataFrame:
-    """Replay the buffered push-alert state machine per (push target, monitor).
-
-    A send counts as delivered when the delivery log has a delivered attempt
-    for that (message, target), or has no attempt for it at all.
-    """
-    pairs = routed_pairs(messages, targets).where(F.col("provider") == "ntfy")
-    m = unique_messages(messages).select("message_id", "monitor_id", "name", "status", "reason", "occurred_at",
-                                         "affected_regions")
-    rows = (m.join(pairs, "message_id")
-            .join(delivery_status(attempts), ["message_id", "target_name"], "left")
-            .select("target_name", "monitor_id", "message_id", "name", "status", "reason", "occurred_at",
-                    "affected_regions", F.coalesce("delivered", F.lit(True)).alias("delivered"),
-                    F.coalesce("suppress_window_minutes", F.lit(DEFAULT_SUPPRESS_MINUTES)).alias("window_minutes"),
-                    F.coalesce("digest_interval_minutes", F.lit(0)).alias("digest_minutes")))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        out = alert_machine.replay(pdf, int(first["window_minutes"]), int(first["digest_minutes"]), until)
-        frame = pd.DataFrame(out, columns=alert_machine.ACTION_COLUMNS)
-        frame.insert(0, "monitor_id", first["monitor_id"])
-        frame.insert(0, "target_name", first["target_name"])
-        return frame[_ACTIONS.fieldNames()]
-
-    return rows.groupBy("target_name", "monitor_id").applyInPandas(run, _ACTIONS)
-
-
-def _regions_label(col: Column) -> Column:
-    return F.when(F.coalesce(F.size(col), F.lit(0)) > 0, F.array_join(col, ", ")).otherwise(F.lit("none"))
-
-
 def _datetime(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
 def alert_text(status: Column, scope: Column) -> Column:
-    """'{name} is {status} ({scope}) at {time}. Regions: {regions}. {reason}'."""
-    s = F.when(F.coalesce(status, F.lit("")) == "", F.lit("healthy")).otherwise(status)
-    sc = F.when(F.coalesce(scope, F.lit("")) == "", F.lit("healthy")).otherwise(scope)
-    return F.format_string("%s is %s (%s) at %s. Regions: %s. %s", F.coalesce("name", F.lit("")), s, sc,
-                           _datetime(F.col("occurred_at")), _regions_label(F.col("affected_regions")),
-                           F.coalesce("reason", F.lit("")))
+    """'{time} UTC: {name} {status}, {scope} scope; regions {regions}; {reason}', leaving out what is empty."""
+    reason = F.coalesce("reason", F.lit(""))
+    return F.concat(
+        _datetime(F.col("occurred_at")), F.lit(" UTC: "), F.coalesce("name", F.lit("")), F.lit(" "), status,
+        F.when(F.coalesce(scope, F.lit("")).isin("", "healthy"), "").otherwise(F.concat(F.lit(", "), scope, F.lit(" scope"))),
+        F.when(F.coalesce(F.size("affected_regions"), F.lit(0)) > 0,
+               F.concat(F.lit("; regions "), F.array_join("affected_regions", ", "))).otherwise(""),
+        F.when(reason != "", F.concat(F.lit("; "), reason)).otherwise(""))
 
 
 def provider_payloads(messages: DataFrame, targets: DataFrame) -> DataFrame:
@@ -200,21 +165,13 @@ def provider_payloads(messages: DataFrame, targets: DataFrame) -> DataFrame:
     m = presentation(unique_messages(messages))
     m = m.withColumn("dedup_key", dedup_key(m))
     s = display_status(F.col("status"))
-    text = alert_text(F.col("status"), F.col("scope"))
+    text = alert_text(s, F.col("scope"))
     chat = F.when(F.col("icon") == "", F.concat(F.col("title"), F.lit("\n"), text)).otherwise(
         F.concat(F.col("icon"), F.lit(" "), F.col("title"), F.lit("\n"), text))
-    regions = _regions_label(F.col("affected_regions"))
-    reason = F.coalesce("reason", F.lit(""))
-    message = F.concat(F.format_string("%s %s is %s at %s (affected regions: %s)", F.col("icon"),
-                                       F.coalesce("name", F.lit("")), s, _datetime(F.col("occurred_at")), regions),
-                       F.when(reason != "", F.concat(F.lit(" "), reason)).otherwise(F.lit("")))
-    description = F.concat(F.format_string("Monitor %s is currently %s. Affected regions: %s.",
-                                           F.coalesce("name", F.lit("")), s, regions),
-                           F.when(reason != "", F.concat(F.lit(" Additional context: "), reason)).otherwise(F.lit("")))
     generic = F.to_json(F.struct(
-        message.alias("message"), message.alias("text"),
+        text.alias("message"), text.alias("text"),
         F.concat(F.coalesce("name", F.lit("")), F.lit(" is "), s).alias("title"),
-        description.alias("description"), F.col("state").alias("status"), F.col("dedup_key").alias("deduplication_key"),
+        F.coalesce("reason", F.lit("")).alias("description"), F.col("state").alias("status"), F.col("dedup_key").alias("deduplication_key"),
         F.struct(F.col("monitor_id").alias("monitor_id"), s.alias("status"), F.col("name").alias("name"),
                  F.col("affected_regions").alias("affected_regions"),
                  rfc3339(F.col("occurred_at")).alias("occurred_at")).alias("metadata")))
@@ -230,32 +187,6 @@ def provider_payloads(messages: DataFrame, targets: DataFrame) -> DataFrame:
             .select("message_id", "target_name", "provider", "url", body.alias("body"), headers.alias("headers")))
 
 
-def alert_dispatch(messages: DataFrame, targets: DataFrame, attempts: DataFrame, until: datetime = AS_OF) -> DataFrame:
-    """End-to-end alert job: route, thin out push alerts, render, send and decide ack or retry.
-
-    One row per action on a (message, target): direct providers send every
-    routed message; push targets follow the buffered state machine.  A
-    message is acknowledged when at least one target got it, else retried.
-    """
-    payloads = provider_payloads(messages, targets)
-    direct = (payloads.where(F.col("provider") != "ntfy")
-              .select("message_id", "target_name", "provider", F.lit("sent").alias("action"), "body"))
-    push = (alert_digest(messages, targets, attempts, until)
-            .join(payloads.where(F.col("provider") == "ntfy").select("message_id", "target_name", "provider", "body"),
-                  ["message_id", "target_name"], "left")
-            .select("message_id", "target_name", F.lit("ntfy").alias("provider"), "action",
-                    F.when(F.col("action") == "digest", F.col("text")).otherwise(F.col("body")).alias("body")))
-    actions = direct.unionByName(push)
-    delivered = delivery_status(attempts)
-    j = actions.join(delivered, ["message_id", "target_name"], "left")
-    sent = F.col("action").isin("sent", "digest")
-    outcome = (F.when(~sent, F.lit(None).cast("boolean")).otherwise(F.coalesce("delivered", F.lit(True))))
-    per_message = Window.partitionBy("message_id")
-    acked = F.max(F.coalesce(outcome, F.lit(False))).over(per_message)
-    return j.select("message_id", "target_name", "provider", "action", "body", outcome.alias("delivered"),
-                    F.when(acked, "ack").otherwise("retry").alias("message_outcome"))
-
-
 # Reference SQL (DuckDB) of the alert-side queries.
 ALERT_DEDUP_KEY_SQL = """
 WITH m AS (SELECT * FROM alert_messages QUALIFY row_number() OVER (PARTITION BY message_id) = 1)

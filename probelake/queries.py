@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import alerts as al
-from probelake.operators import config, quality, results, rollups
+from probelake.operators import config, digests, quality, results, rollups
 from probelake.operators import history as hs
 from probelake.operators import ingest as ig
 from probelake.operators import incidents as inc
@@ -502,7 +502,7 @@ def alert_suppression(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return al.alert_digest(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
+    return digests.alert_digest(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
 
 
 def delivery_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -511,7 +511,7 @@ def delivery_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_dispatch(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return al.alert_dispatch(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
+    return digests.alert_dispatch(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
 
 
 # ---- table jobs ------------------------------------------------------------------

@@ -1,70 +1,61 @@
 """Continuous repeat-down suppression of the alert stream.
 
-Alert messages arrive in occurred-at order and may be redelivered: copies
-are dropped by message id within the watermark.  Each message is routed to
-its push targets; per (target, monitor) the time of the previous down lives
-in Spark's state store (``applyInPandasWithState``), so it survives
-restarts.  A down is suppressed when the previous down of that pair is
-within the target's window; every down restarts the window.
+Decisions are stored by UTC day.  A micro-batch reads back only the days its
+alerts and their suppression windows touch, which gives it both the downs that
+came before and the messages already decided.  A redelivered message, a batch
+run again after a failure, and an alert that arrives any time late therefore
+need no watermark and no state that grows.  A late alert is judged against the
+downs before it; decisions already taken stand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from probelake.operators.alerts import DEFAULT_SUPPRESS_MINUTES, routed_pairs
+from probelake.operators.alerts import push_downs
+from probelake.plans import storage
+from probelake.session import checkpoint_root
 from probelake.sources.schemas import ALERT_MESSAGES
 
-OUTPUT = T.StructType([
+DECISION = T.StructType([
     T.StructField("target_name", T.StringType()), T.StructField("message_id", T.LongType()),
     T.StructField("monitor_id", T.StringType()), T.StructField("occurred_at", T.TimestampType()),
     T.StructField("suppressed", T.BooleanType()),
 ])
-STATE = T.StructType([T.StructField("last_down", T.TimestampType())])
+STORED = T.StructType([*DECISION.fields, T.StructField("date", T.DateType())])
 
 
-def suppress_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Suppression for one (target, monitor) pair over the rows of one micro-batch."""
-    target, monitor = key
-    last = state.get[0] if state.exists else None
-    frames = list(batches)
-    rows = pd.concat(frames).sort_values(["occurred_at", "message_id"]) if frames else pd.DataFrame()
-    out = []
-    for row in rows.itertuples(index=False):
-        at = pd.Timestamp(row.occurred_at)
-        window = pd.Timedelta(minutes=int(row.window_minutes))
-        out.append((target, int(row.message_id), monitor, at, bool(last is not None and pd.Timestamp(last) > at - window)))
-        last = at
-    if last is not None:
-        state.update((pd.Timestamp(last).to_pydatetime(),))
-    yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
+def decide(messages: DataFrame, targets: DataFrame, path: str) -> None:
+    """Append the decision of every down alert of ``messages`` that has none at ``path`` yet."""
+    spark = messages.sparkSession
+    checkpoint_root(spark)
+    downs = push_downs(messages, targets).withColumn("date", F.to_date("occurred_at")).checkpoint()
+    touched = downs.select(F.explode(F.sequence(F.to_date("window_start"), F.col("date"))).alias("date")).distinct()
+    days = [r.date for r in touched.collect()]  # calendar days, so partitions are pruned when planning
+    stored = storage.read_or_empty(spark, path, STORED).where(
+        F.col("date").isin(days) | F.col("date").isNull())
+    fresh = downs.join(stored, ["target_name", "message_id"], "left_anti").withColumn("fresh", F.lit(True))
+    before = Window.partitionBy("target_name", "monitor_id").orderBy("occurred_at", "message_id")
+    judged = (fresh.unionByName(stored.drop("suppressed"), allowMissingColumns=True)
+              .withColumn("previous", F.lag("occurred_at").over(before))
+              .where("fresh")
+              .withColumn("suppressed", F.coalesce(F.col("previous") > F.col("window_start"), F.lit(False))))
+    storage.write(judged.select(*STORED.fieldNames()).checkpoint(), path, ["date"], mode="append")
 
 
-def suppression_stream(messages: DataFrame, targets: DataFrame, watermark: str = "1 day") -> DataFrame:
-    unique = messages.withWatermark("occurred_at", watermark).dropDuplicatesWithinWatermark(["message_id"])
-    downs = unique.where(F.col("status") == "down")
-    pairs = routed_pairs(downs, targets, dedupe=False).where(F.col("provider") == "ntfy")
-    rows = downs.select("message_id", "monitor_id", "occurred_at").join(pairs, "message_id").select(
-        "target_name", "monitor_id", "message_id", "occurred_at",
-        F.coalesce("suppress_window_minutes", F.lit(DEFAULT_SUPPRESS_MINUTES)).alias("window_minutes"))
-    return rows.groupBy("target_name", "monitor_id").applyInPandasWithState(
-        suppress_group, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+def decisions(spark: SparkSession, path: str) -> DataFrame:
+    """All decisions taken so far."""
+    return storage.read_or_empty(spark, path, STORED).select(*DECISION.fieldNames())
 
 
 def start(spark: SparkSession, source: str, targets: DataFrame, sink: str, checkpoint: str,
-          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream alert messages from parquet files in ``source`` and append decisions to ``sink``."""
-    r = spark.readStream.schema(ALERT_MESSAGES)
-    if files_per_batch:
-        r = r.option("maxFilesPerTrigger", files_per_batch)
-    w = (suppression_stream(r.parquet(source), targets).writeStream.format("parquet")
-         .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
+          available_now: bool = True) -> StreamingQuery:
+    """Stream alert messages from parquet files in ``source`` and store decisions at ``sink``."""
+    w = (spark.readStream.schema(ALERT_MESSAGES).parquet(source).writeStream
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, _: decide(batch, targets, sink)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

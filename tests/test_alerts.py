@@ -1,55 +1,83 @@
 from datetime import datetime, timedelta, timezone
 
-import pandas as pd
-
-from probelake.operators import alert_machine as am
-from probelake.operators import alerts
+from probelake.operators import alerts, digests
 from probelake.sources.schemas import ALERT_MESSAGES, ALERT_TARGETS, DELIVERY_ATTEMPTS
+from probelake.streaming import alerts as alert_stream
 
 T0 = datetime(2026, 2, 1, 12, 0, tzinfo=timezone.utc)
 
 
-def _alerts(rows):
-    """rows: (message_id, status, minutes after T0, regions, reason)."""
-    return pd.DataFrame([{"message_id": m, "status": s, "occurred_at": T0 + timedelta(minutes=k), "name": "Shop",
-                          "affected_regions": r, "reason": why, "delivered": True} for m, s, k, r, why in rows])
-
-
-def _actions(rows, window=15, digest=0, until=T0 + timedelta(days=1)):
-    return [(a[1], a[2]) for a in am.replay(_alerts(rows), window, digest, until)]
-
-
-def test_repeat_down_inside_window_is_suppressed():
-    acts = _actions([(1, "down", 0, ["eu"], "x"), (2, "down", 10, ["eu"], "x")], window=15)
-    assert [a for a, _ in acts] == ["sent", "suppressed"]
-
-
-def test_every_down_restarts_the_window():
-    acts = _actions([(1, "down", 0, [], ""), (2, "down", 10, [], ""), (3, "down", 20, [], ""), (4, "down", 40, [], "")])
-    assert [a for a, _ in acts] == ["sent", "suppressed", "suppressed", "sent"]
-
-
-def test_degraded_then_healthy_sends_one_digest():
-    acts = _actions([(1, "degraded", 0, ["eu"], "Latency spike"), (2, "healthy", 5, [], "")], digest=60)
-    assert acts == [("buffered", "degraded"), ("digest", "healthy")]
-
-
-def test_down_healthy_down_healthy_without_digest_sends_two():
-    rows = [(1, "down", 0, [], ""), (2, "healthy", 2, [], ""), (3, "down", 4, [], ""), (4, "healthy", 6, [], "")]
-    acts = _actions(rows, window=15, digest=0)
-    assert sum(a in ("sent", "digest") for a, _ in acts) == 2
-
-
-def test_digest_text_keeps_first_seen_regions_and_reasons():
-    rows = [(1, "degraded", 0, ["eu-west-1", "us-east-1"], "Latency spike"),
-            (2, "degraded", 1, ["us-east-1", "ap-southeast-1"], "Timeout"),
-            (3, "degraded", 2, ["eu-west-1"], "Latency spike"),
-            (4, "degraded", 3, None, "")]
-    out = am.replay(_alerts(rows), 15, 60, T0 + timedelta(days=1))
-    digest = [a for a in out if a[1] == "digest"]
-    assert len(digest) == 1 and digest[0][3] == datetime(2026, 2, 1, 13, 0, tzinfo=timezone.utc)
-    assert digest[0][4] == ("Shop has been degraded since 2026-02-01 12:00:00. Regions: eu-west-1; us-east-1; "
-                            "ap-southeast-1. Issues: Latency spike; Timeout")
+# Made-up alert sequences of one monitor each: (status, minutes after noon) and the action on every
+# alert, with digests in between, at a 15-minute suppression window and hourly digests.
+SEQUENCES = {
+    "repeat-down": ([("down", 0), ("down", 10), ("down", 20), ("down", 40)], ["sent", "suppressed", "suppressed", "sent"]),
+    "short-dip": ([("degraded", 0), ("healthy", 5)], ["buffered", "digest", "replaced"]),
+    "long-dip": ([("degraded", 0), ("degraded", 10), ("healthy", 70)], ["buffered", "buffered", "digest", "sent"]),
+    "two-digests": ([("degraded", 59), ("degraded", 60)], ["buffered", "digest", "buffered", "digest"]),
+    "down-discards": ([("degraded", 0), ("down", 5), ("healthy", 6), ("healthy", 7)],
+                      ["buffered", "sent", "sent", "suppressed"]),
+    "dip-after-down": ([("down", 0), ("degraded", 5), ("healthy", 6)], ["sent", "dropped", "sent"]),
+    "first-seen-healthy": ([("healthy", 0), ("healthy", 1)], ["sent", "sent"]),
+    "other-status": ([("paused", 0)], ["sent"]),
+    "lost-down": ([("down", 0), ("healthy", 5)], ["sent", "suppressed"]),
+    "lost-digest": ([("down", 0), ("degraded", 20), ("healthy", 70)], ["sent", "buffered", "digest", "sent"]),
+}
+# First alerts of these sequences never reach the target; in the other one it is the digest.
+LOST = {("lost-down", 0), ("lost-digest", 1)}
+
+
+def test_push_alert_actions(spark):
+    messages, attempts, ids = [], [], {}
+    for monitor, (steps, _) in SEQUENCES.items():
+        for k, (status, minute) in enumerate(steps):
+            mid = ids[monitor, k] = len(messages)
+            at = T0 + timedelta(minutes=minute)
+            messages.append((mid, monitor, "", monitor, status, "local", "", at, ["eu"], None))
+            if (monitor, k) in LOST:
+                attempts.append((mid, mid, "pager", at, False, 500, "x"))
+    out = digests.alert_digest(spark.createDataFrame(messages, ALERT_MESSAGES), _targets(spark),
+                               spark.createDataFrame(attempts, DELIVERY_ATTEMPTS)).collect()
+    for monitor, (_, want) in SEQUENCES.items():
+        rows = sorted((r.at, r.action != "digest", r.message_id, r.action) for r in out if r.monitor_id == monitor)
+        assert [r[3] for r in rows] == want, monitor
+
+
+def test_no_digests_without_an_interval(spark):
+    target = spark.createDataFrame([("ntfy", "pager", True, "u", None, 0)], ALERT_TARGETS)
+    m = _messages(spark, [(1, "", "degraded", "local", 0, ["eu"], None), (2, "", "healthy", "healthy", 5, [], None)])
+    out = digests.alert_digest(m, target, spark.createDataFrame([], DELIVERY_ATTEMPTS)).collect()
+    assert sorted((r.message_id, r.action) for r in out) == [(1, "dropped"), (2, "suppressed")]
+
+
+def test_digest_names_regions_and_reasons_once_in_order(spark):
+    rows = [(1, "Slow", 0, ["eu", "us"]), (2, "Timeout", 1, ["us", "ap"]), (3, "Slow", 2, ["eu"]), (4, "", 3, None)]
+    m = spark.createDataFrame([(i, "shop", "", "Shop", "degraded", "local", why, T0 + timedelta(minutes=k), regions, None)
+                               for i, why, k, regions in rows], ALERT_MESSAGES)
+    out = digests.alert_digest(m, _targets(spark), spark.createDataFrame([], DELIVERY_ATTEMPTS))
+    (digest,) = out.where("action = 'digest'").collect()
+    assert digest.text == "Shop: degraded from 2026-02-01 12:00 UTC, 4 alert(s); in eu, us, ap; Slow / Timeout"
+    assert out.where("action = 'digest' AND at = TIMESTAMP '2026-02-01 13:00:00Z'").count() == 1
+
+
+def test_dispatch_retries_only_what_nobody_got(spark):
+    m = _messages(spark, [(1, "", "down", "local", 0, ["eu"], ["ops"]), (2, "", "down", "local", 1, ["eu"], ["ops", "Ops"]),
+                          (3, "", "degraded", "local", 2, ["eu"], ["pager"]), (4, "", "down", "local", 3, ["eu"], ["nobody"])])
+    tries = spark.createDataFrame([(1, 1, "ops", T0, False, 500, "x"), (2, 2, "ops", T0, False, 500, "x"),
+                                   (3, 2, "Ops", T0, True, 200, None)], DELIVERY_ATTEMPTS)
+    out = digests.alert_dispatch(m, _targets(spark), tries).collect()
+    assert {(r.message_id, r.message_outcome) for r in out} == {(1, "retry"), (2, "ack"), (3, "ack"), (4, "ack")}
+    assert [(r.target_name, r.action) for r in out if r.message_id == 4] == [(None, "no_target")]
+
+
+def test_streamed_decisions_keep_late_and_redelivered_alerts_once(spark, tmp_path):
+    path = str(tmp_path / "decisions")
+    first = _messages(spark, [(5, "", "down", "local", 5000, ["eu"], None)])
+    late = _messages(spark, [(5, "", "down", "local", 5000, ["eu"], None), (1, "", "down", "local", 0, ["eu"], None),
+                             (2, "", "down", "local", 10, ["eu"], None), (6, "", "down", "local", 5010, ["eu"], None)])
+    for batch in (first, late, late):
+        alert_stream.decide(batch, _targets(spark), path)
+    out = sorted((r.message_id, r.suppressed) for r in alert_stream.decisions(spark, path).collect())
+    assert out == [(1, False), (2, True), (5, False), (6, True)]
 
 
 def _targets(spark):

@@ -15,7 +15,7 @@ def test_a_message_without_targets_goes_to_all_whatever_the_ansi_setting(spark):
     try:
         for ansi in ("true", "false"):
             spark.conf.set("spark.sql.ansi.enabled", ansi)
-            pairs = alerts.routed_pairs(messages, targets, dedupe=False).select("message_id", "target_name").collect()
+            pairs = alerts.routed_pairs(messages, targets).select("message_id", "target_name").collect()
             assert sorted(map(tuple, pairs)) == [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "b")]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
