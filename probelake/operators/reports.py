@@ -18,13 +18,14 @@ from probelake.operators.config import monitor_rules, with_row_id
 from probelake.operators.summaries import day_status
 from probelake.operators.verdicts import empty_regions
 from probelake.params import AS_OF, RETENTION_DAYS, ts_lit
+from probelake.sources.tables import between
 
 STANDALONE = "Standalone service"
 
 
 def recent_monitors(history: DataFrame, monitors: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Monitors with a probe in the day before ``as_of``, with configured name and description."""
-    seen = (history.where(F.col("created_at").between(ts_lit(as_of - timedelta(days=1)), ts_lit(as_of)))
+    seen = (between(history, as_of - timedelta(days=1), as_of)
             .select("monitor_id").distinct())
     dims = monitor_rules(monitors).select("monitor_id", "name", "description", F.lit(True).alias("known"))
     j = seen.join(dims, "monitor_id", "left")
@@ -235,9 +236,8 @@ def cert_expiry(tls: DataFrame, as_of: datetime = AS_OF, warn_days: int = 30) ->
 
 def lookback_window(history: DataFrame, monitor_id: str, as_of: datetime = AS_OF, lookback_minutes: int = 10) -> DataFrame:
     """Narrow rows of one monitor inside [as_of - lookback, as_of]; both filters reach the scan."""
-    since = as_of - timedelta(minutes=lookback_minutes)
-    return (history.where((F.col("monitor_id") == monitor_id)
-                          & F.col("created_at").between(ts_lit(since), ts_lit(as_of)))
+    return (between(history, as_of - timedelta(minutes=lookback_minutes), as_of)
+            .where(F.col("monitor_id") == monitor_id)
             .select("monitor_id", "region", "status_code", "success", "failure_reason", "created_at"))
 
 

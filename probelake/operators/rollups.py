@@ -64,18 +64,18 @@ def touched_pairs(new_rows: DataFrame) -> DataFrame:
 def restrict_to_pairs(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """History rows of the given (monitor_id, date) pairs only.
 
-    The semi join carries the day, so on a date-partitioned history table
-    dynamic partition pruning skips every day no pair names.
+    The semi join carries the day, so of a history stored by date only the
+    days that a pair names are read.
     """
-    return (history.withColumn("date", F.to_date("created_at"))
-            .join(pairs, ["monitor_id", "date"], "left_semi").drop("date"))
+    dated = history if "date" in history.columns else history.withColumn("date", F.to_date("created_at"))
+    return dated.join(pairs, ["monitor_id", "date"], "left_semi").drop("date")
 
 
 def incremental_daily(history: DataFrame, new_rows: DataFrame, monitors: DataFrame,
                       regional: bool = False) -> DataFrame:
     """Roll-up rows of the pairs touched by ``new_rows``, over all their rows (old and new)."""
     pairs = touched_pairs(new_rows)
-    rows = restrict_to_pairs(history.unionByName(new_rows), pairs)
+    rows = restrict_to_pairs(history, pairs).unionByName(new_rows)
     return region_daily_aggregate(rows, monitors) if regional else daily_aggregate(rows, monitors)
 
 

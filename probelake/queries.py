@@ -22,7 +22,7 @@ from probelake.operators import verdicts as vd
 from probelake.params import AS_OF
 from probelake.session import configure
 from probelake.sources import submissions as sub
-from probelake.sources.tables import Tables
+from probelake.sources.tables import Tables, checked_table
 
 # Last day with stored rows; the default "today" of the live report part.
 LAST_DAY = date(2026, 2, 28)
@@ -170,25 +170,24 @@ def verdict_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_bucket(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    window = vd.window_rows(vd.verdict_rows(t.probe_history, t.monitors), AS_OF)
+    window = vd.window_rows(t.dated_history, t.monitors, AS_OF)
     return vd.latest_bucket(vd.bucket_rollup(vd.region_buckets(window)))
 
 
 def failure_breakdown(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    narrow = t.probe_history.select("monitor_id", "region", "created_at", "status_code", "success", "failure_reason")
-    window = vd.window_rows(results.with_monitor_rule(narrow, t.monitors), AS_OF)
+    window = vd.window_rows(t.dated_history, t.monitors, AS_OF)
     return vd.failure_breakdown(window, vd.bucket_rollup(vd.region_buckets(window)))
 
 
 def current_verdict(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return vd.current_verdict(t.probe_history, t.monitors, AS_OF)
+    return vd.current_verdict(t.dated_history, t.monitors, AS_OF)
 
 
 def breakdown_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return vd.breakdown_summary(vd.current_verdict(t.probe_history, t.monitors, AS_OF))
+    return vd.breakdown_summary(vd.current_verdict(t.dated_history, t.monitors, AS_OF))
 
 
 def state_change_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -274,11 +273,11 @@ def _incident_report(t: Tables) -> DataFrame:
     changes = _changes(t)
     state = inc.incident_state(changes, t.monitors)
     active = inc.active_incidents(inc.incidents(changes, t.monitors))
-    return rp.incident_report(rp.recent_monitors(t.probe_history, t.monitors, AS_OF), state, active, t.monitors)
+    return rp.incident_report(rp.recent_monitors(t.dated_history, t.monitors, AS_OF), state, active, t.monitors)
 
 
 def _entries(t: Tables) -> DataFrame:
-    return rp.report_entries(t.monitor_groups, rp.recent_monitors(t.probe_history, t.monitors, AS_OF), _summaries(t))
+    return rp.report_entries(t.monitor_groups, rp.recent_monitors(t.dated_history, t.monitors, AS_OF), _summaries(t))
 
 
 def _services(t: Tables) -> DataFrame:
@@ -315,12 +314,12 @@ def day_availability(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_monitors(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return rp.recent_monitors(t.probe_history, t.monitors, AS_OF)
+    return rp.recent_monitors(t.dated_history, t.monitors, AS_OF)
 
 
 def uptime_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return rp.uptime_report(t.monitor_groups, rp.recent_monitors(t.probe_history, t.monitors, AS_OF), _summaries(t))
+    return rp.uptime_report(t.monitor_groups, rp.recent_monitors(t.dated_history, t.monitors, AS_OF), _summaries(t))
 
 
 def region_report(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
@@ -386,13 +385,14 @@ def cert_expiry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookback_window(spark: SparkSession, base: str, monitor_id: str = "storefront-edge") -> DataFrame:
-    return rp.lookback_window(_t(spark, base).probe_history, monitor_id, AS_OF)
+    return rp.lookback_window(_t(spark, base).dated_history, monitor_id, AS_OF)
 
 
 # ---- history jobs --------------------------------------------------------------
 
 def scan_probe_history(spark: SparkSession, base: str) -> DataFrame:
-    return hs.scan_check(_t(spark, base).probe_history)
+    configure(spark)
+    return hs.scan_check(checked_table(spark, base, "probe_history"))
 
 
 def backfill_probe_type(spark: SparkSession, base: str) -> DataFrame:
@@ -448,7 +448,7 @@ def ingest_success(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _new_rows(t: Tables) -> DataFrame:
-    return ig.ingest_rows(sub.decode_submissions(t.submissions, t.checkers), t.monitors, t.probe_history)
+    return ig.ingest_rows(sub.decode_submissions(t.submissions, t.checkers), t.monitors, t.dated_history)
 
 
 def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
@@ -472,7 +472,7 @@ def submission_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_daily(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return rollups.incremental_daily(t.probe_history, _new_rows(t), t.monitors)
+    return rollups.incremental_daily(t.dated_history, _new_rows(t), t.monitors)
 
 
 # ---- alerts --------------------------------------------------------------------
