@@ -17,6 +17,7 @@ from probelake.operators import history as hs
 from probelake.operators import ingest as ig
 from probelake.operators import incidents as inc
 from probelake.operators import reports as rp
+from probelake.operators import service_levels as levels
 from probelake.operators import summaries as sm
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF
@@ -514,6 +515,30 @@ def alert_dispatch(spark: SparkSession, base: str) -> DataFrame:
     return digests.alert_dispatch(t.alert_messages, t.alert_targets, t.delivery_attempts, AS_OF)
 
 
+# ---- service levels ---------------------------------------------------------------
+
+def incident_durations(spark: SparkSession, base: str) -> DataFrame:
+    return levels.incident_durations(incidents(spark, base))
+
+
+def flapping_monitors(spark: SparkSession, base: str) -> DataFrame:
+    return levels.flapping_monitors(_changes(_t(spark, base)))
+
+
+def latency_shift(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return levels.latency_shift(t.probe_history, t.monitors)
+
+
+def lone_region_failures(spark: SparkSession, base: str) -> DataFrame:
+    return levels.lone_region_failures(region_buckets(spark, base), _t(spark, base).monitors)
+
+
+def delivery_delays(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return levels.delivery_delays(t.alert_messages, t.alert_targets, t.delivery_attempts)
+
+
 # ---- table jobs ------------------------------------------------------------------
 
 def incident_processor(spark: SparkSession, base: str) -> DataFrame:
