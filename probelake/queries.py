@@ -7,9 +7,10 @@ the fixed instant :data:`probelake.params.AS_OF` with default thresholds.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelake.operators import alerts as al
 from probelake.operators import config, digests, quality, results, rollups
@@ -20,8 +21,10 @@ from probelake.operators import reports as rp
 from probelake.operators import service_levels as levels
 from probelake.operators import summaries as sm
 from probelake.operators import verdicts as vd
-from probelake.params import AS_OF
-from probelake.session import configure
+from probelake.params import AS_OF, ts_lit
+from probelake.plans import incident_processor as incident_job
+from probelake.plans import rollup_refresh, storage
+from probelake.session import configure, workspace
 from probelake.sources import submissions as sub
 from probelake.sources.tables import Tables, checked_table
 
@@ -212,8 +215,8 @@ def incidents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incident_events(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return inc.incident_events(_changes(t), t.monitors)
+    """The event log that the incident job appends to."""
+    return _incident_table(spark, base, "incident_events")
 
 
 def incident_impact(spark: SparkSession, base: str) -> DataFrame:
@@ -227,8 +230,8 @@ def active_incidents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return inc.alert_outbox(_changes(t), t.monitors)
+    """The alert queue that the incident job publishes to."""
+    return _incident_table(spark, base, "alert_outbox")
 
 
 def transition_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -237,19 +240,14 @@ def transition_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_incident_state(spark: SparkSession, base: str) -> DataFrame:
-    """State from history older than one day, merged with the changes of the last day."""
-    from datetime import timedelta
-
-    from pyspark.sql import functions as F
-
-    from probelake.params import ts_lit
-
+    """Store the state as of a day ago, then merge the changes of the last day into that table."""
     t = _t(spark, base)
     cut = ts_lit(AS_OF - timedelta(days=1))
+    folder = workspace(spark, "incident-state")
     old = t.probe_history.where(F.col("created_at") < cut)
-    start = inc.incident_state(inc.verdict_changes(vd.timeline_from_history(old, t.monitors)), t.monitors)
-    batch = _changes(t).where(F.col("changed_at") >= cut)
-    return inc.upsert_state(start, batch)
+    before = inc.verdict_changes(vd.timeline_from_history(old, t.monitors))
+    storage.write(inc.incident_state(before, t.monitors), storage.table_path(folder, "incident_state"))
+    return incident_job.merge_changes(spark, _changes(t).where(F.col("changed_at") >= cut), folder)
 
 
 # ---- summaries and reports -----------------------------------------------------
@@ -453,7 +451,10 @@ def _new_rows(t: Tables) -> DataFrame:
 
 
 def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
-    return _new_rows(_t(spark, base))
+    """Ingest the submissions into a new job folder; returns the history rows it appended."""
+    t = _t(spark, base)
+    return rollup_refresh.ingest(spark, t.dated_history, t.submissions, t.checkers, t.monitors,
+                                 workspace(spark, "ingest"))
 
 
 def dedup_report(spark: SparkSession, base: str) -> DataFrame:
@@ -543,18 +544,18 @@ def delivery_delays(spark: SparkSession, base: str) -> DataFrame:
 
 def incident_processor(spark: SparkSession, base: str) -> DataFrame:
     """Run the incident job into a new folder under the checkpoint root; returns the state table."""
-    from probelake.plans import incident_processor as job
-    from probelake.session import workspace
+    return _incident_table(spark, base, "incident_state")
 
+
+def _incident_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     t = _t(spark, base)
-    return job.run(spark, t.probe_history, t.monitors, workspace(spark, "incident-processor"))
+    folder = workspace(spark, "incidents")
+    incident_job.run(spark, t.probe_history, t.monitors, folder)
+    return storage.read(spark, storage.table_path(folder, name))
 
 
 def daily_rollup_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Build the roll-ups, ingest the submissions and refresh touched pairs; returns the daily table."""
-    from probelake.plans import rollup_refresh as job
-    from probelake.session import workspace
-
     t = _t(spark, base)
-    return job.run(spark, t.probe_history, t.submissions, t.checkers, t.monitors,
-                   workspace(spark, "rollup-refresh"))
+    return rollup_refresh.run(spark, t.dated_history, t.submissions, t.checkers, t.monitors,
+                              workspace(spark, "rollup-refresh"))
