@@ -21,6 +21,8 @@ from probelake.llm.words import folded
 
 # Sample texts per language, and characters taken of each: the bound of the fitted model.
 SAMPLES, EXCERPT = 50, 500
+# Slots per sample text; with this many, two of the chosen texts rarely share one.
+_SLOTS = 64
 BLOCK = 8000
 # Bytes that the best language must save per input byte for a text to be accepted.
 MIN_MARGIN = 0.001
@@ -31,14 +33,16 @@ _CARRIER = b"x" * 64
 def fit(labelled: DataFrame, samples: int = SAMPLES, excerpt: int = EXCERPT) -> dict[str, bytes]:
     """Dictionaries by language from a bounded sample of (text, lang) rows.
 
-    The sample is the ``samples`` distinct texts of lowest hash per language,
-    so copies count once and reruns agree.  Rows with a null text or language
-    are ignored.  Only hashes are shuffled; excerpts are read for the chosen.
+    The sample is the distinct texts of lowest hash, up to ``samples`` a
+    language, so copies count once and reruns agree.  Rows with a null text or
+    language are ignored.  Only hashes are shuffled; excerpts are read for the
+    chosen.  Each language keeps one text per slot of the hash range before
+    they are ranked, so a language of any size is ranked from few rows.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("key"))
     order = Window.partitionBy("lang").orderBy("key")
-    chosen = (rows.select("lang", "key").distinct().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= samples).drop("place"))
+    slots = rows.groupBy("lang", F.pmod("key", F.lit(_SLOTS * samples)).alias("slot")).agg(F.min("key").alias("key"))
+    chosen = slots.withColumn("place", F.row_number().over(order)).where(F.col("place") <= samples).select("lang", "key")
     # At most `samples` rows a language, each of two short values.
     texts = (rows.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key")
              .agg(F.min(F.substring("text", 1, excerpt)).alias("text")))
