@@ -97,10 +97,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, epochs: float = 1.5
     order = Window.partitionBy("of", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", F.lit("order")), "doc_id", "size")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     rest = F.least(F.greatest(F.expr("take % shard_size") - (F.col("end") - F.col("size")), F.lit(0)), F.col("size"))
-    taken = F.when(F.col("size") == 0, 0).otherwise(F.expr("take div shard_size") * F.col("size") + rest)
-    return (rows.withColumn("end", end)
-            .join(quotas, F.col("of").eqNullSafe(F.col("its")) & (F.col("shard") == F.col("part")))
-            .select("doc_id", "size", "source", "source_size", "target", taken.cast("long").alias("taken")))
+    taken = F.expr("take div shard_size") * F.col("size") + rest
+    columns = ["doc_id", "size", "source", "source_size", "target"]
+    # Shards bound words, not rows, so rows without words stay out of their order.
+    filled = (rows.where("size > 0").withColumn("end", end)
+              .join(quotas, F.col("of").eqNullSafe(F.col("its")) & (F.col("shard") == F.col("part")))
+              .select(*columns, taken.cast("long").alias("taken")))
+    return filled.unionByName(rows.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken")))
 
 
 def mixed(docs: DataFrame, **how) -> DataFrame:
