@@ -1,8 +1,9 @@
 """One-off repairs of a stored, date-partitioned history table, rewritten in place.
 
-The repaired rows are checkpointed first (the table cannot be read while
-its partitions are overwritten), then every partition is replaced.  A marker
-table records that a repair ran, so a second start does not run it again.
+Only days that hold a row to change are rewritten.  Their repaired rows are
+checkpointed first, since a table cannot be read while its partitions are
+overwritten.  A marker table records that a repair ran, so a second start does
+not run it again.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ def repair_in_place(spark: SparkSession, table: str, repair: str) -> DataFrame:
     if storage.exists(spark, marker):
         return current.select(*PROBE_HISTORY_COLUMNS)
     checkpoint_root(spark)
-    repaired = REPAIRS[repair](current.select(*PROBE_HISTORY_COLUMNS)).withColumn("date", F.to_date("created_at"))
-    repaired = repaired.checkpoint(eager=True)
-    storage.overwrite_partitions(repaired, table, ["date"])
+    repaired = REPAIRS[repair](current.withColumn("_before", F.struct("probe_type", "success")))
+    changed = ~F.struct("probe_type", "success").eqNullSafe(F.col("_before"))
+    days = repaired.where(changed).select(F.col("date").alias("day")).distinct().checkpoint(eager=True)
+    rows = repaired.drop("_before").join(days, F.col("date").eqNullSafe(F.col("day")), "left_semi")
+    storage.overwrite_partitions(rows.checkpoint(eager=True), table, ["date"])
     storage.write(spark.createDataFrame([(repair,)], "repair string"), marker)
     return spark.read.schema(PROBE_HISTORY_PARTITIONED).parquet(table).select(*PROBE_HISTORY_COLUMNS)

@@ -23,9 +23,10 @@ from probelake.operators import summaries as sm
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF, ts_lit
 from probelake.plans import incident_processor as incident_job
-from probelake.plans import rollup_refresh, storage
+from probelake.plans import repairs, rollup_refresh, storage
 from probelake.session import configure, workspace
 from probelake.sources import submissions as sub
+from probelake.sources.schemas import PROBE_HISTORY_COLUMNS, PROBE_HISTORY_PARTITIONED
 from probelake.sources.tables import Tables, checked_table
 
 # Last day with stored rows; the default "today" of the live report part.
@@ -394,12 +395,23 @@ def scan_probe_history(spark: SparkSession, base: str) -> DataFrame:
     return hs.scan_check(checked_table(spark, base, "probe_history"))
 
 
+def _repaired(spark: SparkSession, base: str, *steps: str) -> DataFrame:
+    """The history after one-off repairs in place of a copy in the job folder; the source table stays as it is."""
+    table = storage.table_path(workspace(spark, "history-repair"), "history")
+    storage.write(_t(spark, base).probe_history.withColumn("date", F.to_date("created_at")), table, ["date"])
+    for step in steps:
+        repairs.repair_in_place(spark, table, step)
+    return spark.read.schema(PROBE_HISTORY_PARTITIONED).parquet(table).select(*PROBE_HISTORY_COLUMNS)
+
+
 def backfill_probe_type(spark: SparkSession, base: str) -> DataFrame:
-    return hs.backfill_probe_type(_t(spark, base).probe_history)
+    """Stored rows without a probe type become HTTP rows."""
+    return _repaired(spark, base, "probe_type")
 
 
 def backfill_success(spark: SparkSession, base: str) -> DataFrame:
-    return hs.backfill_success(_t(spark, base).probe_history)
+    """After that, stored HTTP rows are judged again by their status code."""
+    return _repaired(spark, base, "probe_type", "success")
 
 
 def failure_categories(spark: SparkSession, base: str) -> DataFrame:

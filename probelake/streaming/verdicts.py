@@ -12,8 +12,11 @@ its own outputs:
                     start of the latest incident
 - ``state``         the incident-state table (last change per monitor)
 - ``alerts``, ``events``  outputs of each batch
+- ``late_buckets``  counts that came after a later bucket of their monitor had
+                    closed; they change no verdict and raise no alert
 
-A bucket is closed once a probe time at or after its end has been seen.
+A bucket is closed once a probe time at or after its end, plus the allowed
+lateness, has been seen.  More lateness takes in more late rows and delays alerts.
 The windows over the new closed buckets are seeded with the cursor row, so
 streaks and changes continue across batches exactly as in the batch replay.
 ``flush`` closes the remaining buckets at the end of the input.
@@ -22,7 +25,7 @@ streaks and changes continue across batches exactly as in the batch replay.
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,7 +88,7 @@ def _write_version(df: DataFrame, folder: str, table: str, batch_id: int) -> Non
 
 
 def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, monitors: DataFrame,
-            th: Thresholds = DEFAULT_THRESHOLDS, close_all: bool = False) -> None:
+            th: Thresholds = DEFAULT_THRESHOLDS, close_all: bool = False, late_minutes: int = 0) -> None:
     """Fold one batch of probe rows into the state and emit the changes of the buckets it closes."""
     checkpoint_root(spark)
     judged = with_monitor_rule(rows.select("monitor_id", "region", "created_at", "status_code", "success"), monitors)
@@ -101,20 +104,24 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
     if close_all or high_water is None:
         closed, still_open = merged, merged.limit(0)
     else:
-        edge = F.lit(high_water)
+        edge = F.lit(high_water - timedelta(minutes=late_minutes))
         open_from = vd.bucket_start(edge, th)
         closed = merged.where(F.col("bucket_start") < open_from)
         still_open = merged.where(F.col("bucket_start") >= open_from)
 
+    cursor = _read_before(spark, folder, "cursor", CURSOR, batch_id)
+    closed = closed.join(cursor.select("monitor_id", F.col("bucket_start").alias("done")), "monitor_id", "left")
+    is_late = F.coalesce(F.col("bucket_start") <= F.col("done"), F.lit(False))
+    late, closed = closed.where(is_late).drop("done"), closed.where(~is_late).drop("done")
     regions = closed.withColumn("region_ok", F.col("failures") / F.col("total") < F.lit(th.per_region / 100.0))
     verdicts = vd.bucket_verdict(vd.bucket_rollup(regions), th)
-    cursor = _read_before(spark, folder, "cursor", CURSOR, batch_id)
     changes, new_cursor = _advance(verdicts, cursor, th)
     changes = changes.checkpoint(eager=True)
 
     kept_cursor = cursor.join(new_cursor.select("monitor_id"), "monitor_id", "left_anti")
     _write_version(kept_cursor.unionByName(new_cursor), folder, "cursor", batch_id)
     _write_version(still_open, folder, "open_buckets", batch_id)
+    _write_version(late, folder, "late_buckets", batch_id)
     _write_version(spark.createDataFrame([(high_water,)], MARK), folder, "high_water", batch_id)
     plain = changes.drop("incident_started_at")
     state = inc.upsert_state(_read_before(spark, folder, "state", STATE, batch_id), plain)
@@ -178,14 +185,14 @@ def _advance(verdicts: DataFrame, cursor: DataFrame, th: Thresholds) -> tuple[Da
 
 def start(spark: SparkSession, source: str, monitors: DataFrame, folder: str, checkpoint: str,
           th: Thresholds = DEFAULT_THRESHOLDS, files_per_batch: int | None = None,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, late_minutes: int = 0) -> StreamingQuery:
     """Stream probe rows from parquet files in ``source`` (probe-time order) through the verdict state."""
     r = spark.readStream.schema(PROBE_HISTORY)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process(spark, batch, batch_id, folder, monitors, th)
+        process(spark, batch, batch_id, folder, monitors, th, late_minutes=late_minutes)
 
     w = r.parquet(source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
