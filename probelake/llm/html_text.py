@@ -3,7 +3,7 @@
 Pages of one host come from one template.  A few pages of a host are parsed
 and aligned by simple tree matching: nodes whose text is the same on the
 aligned pages belong to the template, nodes whose text varies are slots.  The
-wrapper of a host names the element that most of the varying text lies in, and
+wrapper of a host names the lowest element that holds all of the varying text, and
 lists the template nodes.  Every page is then read against the wrapper of its
 host: the text in that element is the content, without elements that never
 hold main text and without template nodes.  What an article element holds is
@@ -35,8 +35,6 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("address article blockquote body br dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr"
                    " html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("div section article main td".split())
-# Share of a host's varying text that its content element holds.
-MOST = 0.8
 CLOSES_P = BLOCKS - {"br"}
 # Words of class, id and role that mark parts beside the article.
 BESIDE = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|newsletter|subscribe"
@@ -152,9 +150,8 @@ def wrapper(pages: list[str], constant: float = CONSTANT) -> list[str]:
                 seen.update(f"{x.path}\t{text}" for text in set(x.blocks) & set(y.blocks))
                 slot = 0 if x.skipped else sum(len(text) for text in set(x.blocks) - set(y.blocks))
                 steps = x.path.split("/")
-                varying.update({"/".join(steps[:k + 1]): slot for k, tag in enumerate(steps) if slot and tag in CONTAINERS})
-    most = MOST * max(varying.values(), default=0)
-    content = max((path for path, size in varying.items() if size >= most), key=len, default=None)
+                varying.update({"/".join(steps[:k + 1]): slot for k, tag in enumerate(steps) if slot and (not k or tag in CONTAINERS)})
+    content = max((path for path, size in varying.items() if size == varying[""]), key=len, default=None)
     pairs = len(trees) * (len(trees) - 1) / 2
     return [content] * bool(content) + sorted(entry for entry, n in seen.items() if n >= constant * pairs)
 
