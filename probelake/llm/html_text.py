@@ -1,32 +1,35 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template.  A few pages of a host are parsed
-and aligned by simple tree matching: nodes whose text is the same on the
-aligned pages belong to the template, nodes whose text varies are slots.  The
-wrapper of a host names the lowest element that holds all of the varying text, and
-lists the template nodes.  Every page is then read against the wrapper of its
-host: the text in that element is the content, without elements that never
-hold main text and without template nodes.  What an article element holds is
-the page's own, even if other pages repeat it.
+Pages of one host come from a few templates.  All pages of a host are aligned
+by the place of their text: the elements around it.  Text that most pages of
+the host, or of one layout of it, have at the same place belongs to the
+template; the places whose text varies are slots.  Every page is then read
+against the wrapper of its host, and what fills the slots is the content,
+without elements that never hold main text.  Counts cover every page and every
+element, and copies of one story count once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.llm.tables import map_rows, saved
 
-# Pages of a host that its wrapper is induced from, and nodes aligned of each.
-WRAPPER_PAGES, WRAPPER_NODES = 6, 400
-# Share of the aligned pages on which a node must hold the same text to be template.
+# Different stories that a host needs for a wrapper.
+LEAST_STORIES = 3
+# Share of the stories of a host or layout that must have the same text at a place for it to be template.
 CONSTANT = 0.6
+# Two pages tell the same story if the longest texts that make up this share of each are the same.
+STORY = 0.8
+# Entry that stands for the page itself.
+PAGE = 0
 
 SKIPPED = frozenset("script style noscript template head nav header footer aside form button select textarea iframe"
                     " svg canvas object dialog menu".split())
@@ -34,7 +37,7 @@ RAW = frozenset("script style textarea title noscript iframe template svg".split
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("address article blockquote body br dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr"
                    " html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
-CONTAINERS = frozenset("div section article main td".split())
+CONTAINERS = frozenset("div section article main table".split())
 CLOSES_P = BLOCKS - {"br"}
 # Words of class, id and role that mark parts beside the article.
 BESIDE = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|newsletter|subscribe"
@@ -53,7 +56,6 @@ class Node:
     path: str
     skipped: bool
     children: list[Node] = field(default_factory=list)
-    blocks: list[str] = field(default_factory=list)
 
 
 def parse(html: str | None) -> tuple[Node, list[tuple[Node, str]]]:
@@ -69,7 +71,6 @@ def parse(html: str | None) -> tuple[Node, list[tuple[Node, str]]]:
     def end_block() -> None:
         text = " ".join("".join(run).split())
         if text:
-            stack[-1].blocks.append(text)
             blocks.append((stack[-1], text))
         run.clear()
 
@@ -114,46 +115,36 @@ def parse(html: str | None) -> tuple[Node, list[tuple[Node, str]]]:
     return root, blocks
 
 
-def aligned(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Node pairs of the largest match of two trees that keeps parents and order (simple tree matching)."""
-    if a.tag != b.tag:
-        return []
-    best = [[[] for _ in range(len(b.children) + 1)] for _ in range(2)]
-    for left in a.children:
-        row = [[]]
-        for j, right in enumerate(b.children):
-            both = best[0][j] + aligned(left, right)
-            row.append(max(both, best[0][j + 1], row[j], key=len))
-        best[0] = row
-    return [(a, b), *best[0][-1]]
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - 2**63
 
 
-def _cut(node: Node, left: int) -> int:
-    """Keep the first ``left`` nodes of a tree; returns how many remain to be kept."""
-    for i, child in enumerate(node.children):
+def _layout(root: Node) -> int:
+    """Names the kinds of elements that a page is divided into."""
+    while len(root.children) == 1 or root.children and root.children[-1].tag in ("html", "body"):
+        root = root.children[-1]
+    return _hash(" ".join([root.path, *sorted({child.tag for child in root.children if child.tag in CONTAINERS})]))
+
+
+def _story(texts: list[str]) -> int:
+    """Names the longest texts of a page, which copies of a story share whatever small texts are around it."""
+    left, longest = STORY * sum(map(len, texts)), []
+    for text in sorted(set(texts), key=lambda text: (-len(text), text)):
         if left <= 0:
-            del node.children[i:]
             break
-        left = _cut(child, left - 1)
-    return left
-
-
-def wrapper(pages: list[str], constant: float = CONSTANT) -> list[str]:
-    """The path of the content element, and template entries (path, tab, text) that pages of one host share."""
-    trees = [parse(html)[0] for html in pages]
-    for tree in trees:
-        _cut(tree, WRAPPER_NODES)
-    seen, varying = Counter(), Counter()
-    for i, tree in enumerate(trees):
-        for other in trees[i + 1:]:
-            for x, y in aligned(tree, other):
-                seen.update(f"{x.path}\t{text}" for text in set(x.blocks) & set(y.blocks))
-                slot = 0 if x.skipped else sum(len(text) for text in set(x.blocks) - set(y.blocks))
-                steps = x.path.split("/")
-                varying.update({"/".join(steps[:k + 1]): slot for k, tag in enumerate(steps) if slot and (not k or tag in CONTAINERS)})
-    content = max((path for path, size in varying.items() if size == varying[""]), key=len, default=None)
-    pairs = len(trees) * (len(trees) - 1) / 2
-    return [content] * bool(content) + sorted(entry for entry, n in seen.items() if n >= constant * pairs)
+        longest.append(text)
+        left -= len(text) * texts.count(text)
+    return _hash("\n".join(longest))
+
+
+def _places() -> Callable[..., Iterable[tuple]]:
+    def places(site: int, html: str) -> list[tuple]:
+        root, blocks = parse(html)
+        blocks = [(node, text) for node, text in blocks if not node.skipped]
+        entries = {_hash(f"{node.path}\t{text}") for node, text in blocks}
+        return [(site, _layout(root), _story([text for _, text in blocks]), [PAGE, *entries])]
+
+    return places
 
 
 def host(url: Column) -> Column:
@@ -161,31 +152,33 @@ def host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
 
 
-def wrappers(pages: DataFrame, samples: int = WRAPPER_PAGES) -> DataFrame:
-    """``host, template`` of every host with three or more different pages.
+def wrappers(pages: DataFrame) -> DataFrame:
+    """``site, template`` of every host with three or more different stories.
 
-    The sample of a host is its ``samples`` distinct pages of lowest hash.
+    ``template`` lists hashes of place and text.  Those of one layout only are
+    combined with the hash of that layout.
     """
-    keys = pages.where("html IS NOT NULL").select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("key"), "html")
-    order = Window.partitionBy("host").orderBy("key")
-    chosen = saved(keys.select("host", "key").distinct().withColumn("place", F.row_number().over(order))
-                   .where((F.col("place") <= samples) & (F.col("host") != "")).drop("place"), "wrapper-pages")
-    sample = (keys.join(chosen, ["host", "key"]).groupBy("host", "key").agg(F.first("html").alias("html"))
-              .groupBy("host").agg(F.array_sort(F.collect_list("html")).alias("pages")).where(F.size("pages") >= 3))
-    return map_rows(sample, ["host", "pages"], lambda: lambda name, html: [(name, wrapper(html))],
-                    {"host": "string", "template": "array<string>"})
+    rows = pages.where((host(F.col("url")) != "") & F.col("html").isNotNull())
+    found = map_rows(rows, [F.xxhash64(host(F.col("url"))).alias("site"), "html"], _places, {
+        "site": "bigint", "layout": "bigint", "story": "bigint", "entries": "array<bigint>"})
+    counts = saved(found.select("site", "layout", "story", F.explode("entries").alias("entry")).distinct()
+                   .groupBy("site", "layout", "entry").agg(F.count("*").alias("n")), "page-places")
+    levels = counts.groupBy("site", F.lit(0).cast("bigint").alias("layout"), "entry").agg(F.sum("n").alias("n")).unionByName(counts)
+    # A text on fewer than two stories is never template: that keeps the rows of the join few.
+    often = levels.where(F.col("n") >= min(2, LEAST_STORIES * CONSTANT))
+    stories = levels.where((F.col("entry") == PAGE) & (F.col("n") >= LEAST_STORIES)).select("site", "layout", F.col("n").alias("stories"))
+    return (often.join(stories, ["site", "layout"]).where(F.col("n") >= CONSTANT * F.col("stories"))
+            .groupBy("site").agg(F.collect_list(F.col("entry").bitwiseXOR(F.col("layout"))).alias("template")))
 
 
 def _extractor() -> Callable[..., Iterable[tuple]]:
-    def extract(page_id: int, url: str | None, html: str | None, template: list[str] | None) -> list[tuple]:
-        known = set(template or ())
-        content = next((entry for entry in known if "\t" not in entry), "")
-        _, blocks = parse(html)
-        inside = [(node, text) for node, text in blocks if f"{node.path}/".startswith(f"{content}/")] or blocks
-        articles = [(node, text) for node, text in inside if "/article" in node.path or "/main" in node.path]
-        kept = [text for node, text in articles or inside
-                if not node.skipped and (articles or f"{node.path}\t{text}" not in known)]
-        text = "\n".join(kept)
+    def extract(page_id: int, url: str | None, html: str | None, template: list[int] | None) -> list[tuple]:
+        root, blocks = parse(html)
+        blocks = [(node, text) for node, text in blocks if not node.skipped]
+        known, layout = set(template or ()), _layout(root)
+        articles = [text for node, text in blocks if "/article" in node.path or "/main" in node.path]
+        text = "\n".join(articles or [text for node, text in blocks if not {
+            entry := _hash(f"{node.path}\t{text}"), entry ^ layout} & known])
         return [(page_id, url, text, len(text))]
 
     return extract
@@ -196,10 +189,10 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line ends in page order, with white space inside a
     block reduced to one space.  A null or empty page has the text ''.  Pages
-    without a host, and hosts with fewer than three different pages, are read
+    without a host, and hosts with fewer than three different stories, are read
     without a template.
     """
-    templates = saved(wrappers(pages), "wrappers").withColumnRenamed("host", "of")
-    rows = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("of"), "left")
+    templates = saved(wrappers(pages), "wrappers")
+    rows = pages.select("page_id", "url", "html").join(templates, F.xxhash64(host(F.col("url"))) == F.col("site"), "left")
     return map_rows(rows, ["page_id", "url", "html", "template"], _extractor,
                     {"page_id": "bigint", "url": "string", "text": "string", "n_chars": "bigint"})
