@@ -50,11 +50,12 @@ _HIDDEN = re.compile(r"(?i)\shidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden\s*
 
 @dataclass
 class Node:
-    """An element with its text blocks; ``path`` names it and the elements around it."""
+    """An element; ``path`` names it and the elements around it, ``story`` is the outermost article or main of these."""
 
     tag: str
     path: str
     skipped: bool
+    story: Node | None = None
     children: list[Node] = field(default_factory=list)
 
 
@@ -107,6 +108,7 @@ def parse(html: str | None) -> tuple[Node, list[tuple[Node, str]]]:
             node = Node(tag, above.path if tag in ("html", "body") else f"{above.path}/{tag}", above.skipped or tag in SKIPPED and not (
                 tag == "header" and "article" in above.path) or bool(
                     tag not in ("body", "html", "article", "main") and (BESIDE.search(marks) or _HIDDEN.search(match[3]))))
+            node.story = above.story or (node if tag in ("article", "main") else None)
             above.children.append(node)
             stack.append(node)
     if not stack[-1].skipped:
@@ -171,14 +173,32 @@ def wrappers(pages: DataFrame) -> DataFrame:
             .groupBy("site").agg(F.collect_list(F.col("entry").bitwiseXOR(F.col("layout"))).alias("template")))
 
 
+def _own(blocks: list[tuple[Node, str]], template: list[int], layout: int) -> list[str]:
+    """The texts that fill the slots.
+
+    A single word that the stories share, such as the heading "Summary", stays
+    if it stands at the same place as other text of the page's own.
+    """
+    known = set(template)
+    entries = [_hash(f"{node.path}\t{text}") for node, text in blocks]
+    own = [entry not in known and entry ^ layout not in known for entry in entries]
+    slots = {node.path for (node, _), fills in zip(blocks, own) if fills}
+    return [text for (node, text), fills in zip(blocks, own) if fills or " " not in text and node.path in slots]
+
+
+def _likely(blocks: list[tuple[Node, str]]) -> list[str]:
+    """Without a template: the only article or main element if it holds most of the text, else all text."""
+    stories = {id(node.story) for node, _ in blocks if node.story}
+    inside = [text for node, text in blocks if node.story]
+    texts = [text for _, text in blocks]
+    return inside if len(stories) == 1 and 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts
+
+
 def _extractor() -> Callable[..., Iterable[tuple]]:
     def extract(page_id: int, url: str | None, html: str | None, template: list[int] | None) -> list[tuple]:
         root, blocks = parse(html)
         blocks = [(node, text) for node, text in blocks if not node.skipped]
-        known, layout = set(template or ()), _layout(root)
-        articles = [text for node, text in blocks if "/article" in node.path or "/main" in node.path]
-        text = "\n".join(articles or [text for node, text in blocks if not {
-            entry := _hash(f"{node.path}\t{text}"), entry ^ layout} & known])
+        text = "\n".join(_likely(blocks) if template is None else _own(blocks, template, _layout(root)))
         return [(page_id, url, text, len(text))]
 
     return extract
