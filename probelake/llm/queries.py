@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.llm import (decontamination, embedding_dedup, html_text, jaccard_join, language_id, license_scan,
-                           secret_scan, source_mixing, substring_dedup, toxicity)
+from probelake.llm import (centroid_clusters, decontamination, embedding_dedup, fill_in_middle, html_text, jaccard_join,
+                           language_id, license_scan, secret_scan, source_mixing, substring_dedup, token_files, toxicity)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -74,3 +76,28 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 35 or more words that repeat in the corpus."""
     return substring_dedup.without_repeats(table(spark, base, "documents")).drop("kept_text")
+
+
+def token_checksums(spark: SparkSession, base: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files they were written to.
+
+    The vocabulary comes from the folder that TOKENIZER_DIR names; id 2 ends a document.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_files.read(token_files.write(table(spark, base, "documents"), vocabulary, end_id=2))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Eight clusters of all embeddings with 64 components, after ten rounds."""
+    found = centroid_clusters.clusters(table(spark, base, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Fill-in-the-middle example of every document, by checksum, with the checksum of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, base, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
