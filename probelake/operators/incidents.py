@@ -21,9 +21,9 @@ from probelake.operators.verdicts import VERDICT_TIMELINE_SQL, empty_regions
 VERDICT_COLUMNS = ["status", "scope", "reason", "affected_regions"]
 
 
-def verdict_changes(timeline: DataFrame) -> DataFrame:
-    """Buckets whose verdict differs from the previous bucket of the monitor (first vs healthy)."""
-    w = "PARTITION BY monitor_id ORDER BY bucket_start"
+def with_previous(timeline: DataFrame, by: tuple[str, ...] = ("monitor_id",)) -> DataFrame:
+    """Every bucket with the verdict of the one before it (a sequence starts healthy) and whether it ``changed``."""
+    w = f"PARTITION BY {', '.join(by)} ORDER BY bucket_start"
     t = timeline.selectExpr(
         "*",
         f"coalesce(lag(status) OVER ({w}), 'healthy') AS prev_status",
@@ -31,9 +31,13 @@ def verdict_changes(timeline: DataFrame) -> DataFrame:
         f"coalesce(lag(reason) OVER ({w}), '') AS prev_reason",
         f"coalesce(lag(affected_regions) OVER ({w}), CAST(array() AS ARRAY<STRING>)) AS prev_regions",
     )
-    changed = ("status != prev_status OR scope != prev_scope OR reason != prev_reason "
-               "OR array_sort(affected_regions) != array_sort(prev_regions)")
-    return t.where(changed).selectExpr(
+    return t.selectExpr("*", "status != prev_status OR scope != prev_scope OR reason != prev_reason "
+                             "OR array_sort(affected_regions) != array_sort(prev_regions) AS changed")
+
+
+def verdict_changes(timeline: DataFrame) -> DataFrame:
+    """Buckets whose verdict differs from the previous bucket of the monitor (first vs healthy)."""
+    return with_previous(timeline).where("changed").selectExpr(
         "monitor_id", "bucket_start AS changed_at", *VERDICT_COLUMNS, "prev_status", "prev_scope", "prev_reason")
 
 
@@ -173,15 +177,16 @@ def active_incidents(records: DataFrame) -> DataFrame:
             .select("monitor_id", *[F.col(f"i.{c}").alias(c) for c in cols]))
 
 
-def alert_outbox(changes: DataFrame, monitors: DataFrame, annotated: DataFrame | None = None) -> DataFrame:
-    """One alert message per verdict change, with its JSON payload."""
+def alert_outbox(changes: DataFrame, monitors: DataFrame, annotated: DataFrame | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """One alert message per verdict change, with its JSON payload and the columns of the change that ``keep`` names."""
     a = annotate_changes(changes if annotated is None else annotated).join(_names(monitors), "monitor_id", "left")
     healthy = F.col("status") == "healthy"
     out = a.select(
         "monitor_id", F.coalesce("incident_id", F.lit("")).alias("incident_id"),
         F.coalesce("name", F.lit("")).alias("name"), "status", "scope",
         F.when(healthy, recovery_text(F.col("prev_scope"), F.col("prev_status"))).otherwise(F.col("reason")).alias("reason"),
-        F.col("changed_at").alias("occurred_at"), "affected_regions", "alert_names",
+        F.col("changed_at").alias("occurred_at"), "affected_regions", "alert_names", *keep,
     )
     payload = F.to_json(F.struct(
         "monitor_id", F.when(F.col("incident_id") != "", F.col("incident_id")).alias("incident_id"),

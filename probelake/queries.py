@@ -20,6 +20,7 @@ from probelake.operators import incidents as inc
 from probelake.operators import reports as rp
 from probelake.operators import service_levels as levels
 from probelake.operators import summaries as sm
+from probelake.operators import threshold_replay as replay
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF, ts_lit
 from probelake.plans import incident_processor as incident_job
@@ -195,6 +196,12 @@ def breakdown_summary(spark: SparkSession, base: str) -> DataFrame:
     return vd.breakdown_summary(vd.current_verdict(t.dated_history, t.monitors, AS_OF))
 
 
+def threshold_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts, incidents and bad minutes that 27 combinations of verdict thresholds would have given."""
+    t = _t(spark, base)
+    return replay.threshold_replay(t.probe_history, t.monitors)
+
+
 def state_change_alerts(spark: SparkSession, base: str) -> DataFrame:
     return vd.state_change_alerts(_rollup(_t(spark, base)))
 

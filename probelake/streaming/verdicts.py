@@ -24,7 +24,6 @@ streaks and changes continue across batches exactly as in the batch replay.
 
 from __future__ import annotations
 
-import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,6 +38,7 @@ from probelake.params import DEFAULT_THRESHOLDS, Thresholds
 from probelake.plans import storage
 from probelake.session import checkpoint_root
 from probelake.sources.schemas import PROBE_HISTORY
+from probelake.streaming import versions
 
 OPEN = T.StructType([
     T.StructField("monitor_id", T.StringType()), T.StructField("bucket_start", T.TimestampType()),
@@ -61,32 +61,6 @@ STATE = T.StructType([
 MARK = T.StructType([T.StructField("high_water", T.TimestampType())])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    if not storage.exists_any(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        m = re.fullmatch(r"batch_id=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(m.group(1)))
-    return sorted(ids)
-
-
-def _read_before(spark: SparkSession, folder: str, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    path = storage.table_path(folder, table)
-    older = [i for i in _versions(spark, path) if i < batch_id]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(storage.table_path(path, f"batch_id={older[-1]}"))
-
-
-def _write_version(df: DataFrame, folder: str, table: str, batch_id: int) -> None:
-    storage.write(df, storage.table_path(folder, f"{table}/batch_id={batch_id}"))
-
-
 def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, monitors: DataFrame,
             th: Thresholds = DEFAULT_THRESHOLDS, close_all: bool = False, late_minutes: int = 0) -> None:
     """Fold one batch of probe rows into the state and emit the changes of the buckets it closes."""
@@ -94,11 +68,11 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
     judged = with_monitor_rule(rows.select("monitor_id", "region", "created_at", "status_code", "success"), monitors)
     partial = (judged.groupBy("monitor_id", vd.bucket_start(F.col("created_at"), th).alias("bucket_start"), "region")
                .agg(F.count("*").alias("total"), F.count_if(~F.col("ok")).alias("failures")))
-    merged = (_read_before(spark, folder, "open_buckets", OPEN, batch_id).unionByName(partial)
+    merged = (versions.read_before(spark, folder, "open_buckets", OPEN, batch_id).unionByName(partial)
               .groupBy("monitor_id", "bucket_start", "region")
               .agg(F.sum("total").alias("total"), F.sum("failures").alias("failures"))).checkpoint(eager=True)
 
-    mark = _read_before(spark, folder, "high_water", MARK, batch_id)
+    mark = versions.read_before(spark, folder, "high_water", MARK, batch_id)
     seen = rows.agg(F.max("created_at").alias("high_water")).unionByName(mark).agg(F.max("high_water").alias("high_water"))
     high_water: datetime | None = seen.first()["high_water"]
     if close_all or high_water is None:
@@ -109,7 +83,7 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
         closed = merged.where(F.col("bucket_start") < open_from)
         still_open = merged.where(F.col("bucket_start") >= open_from)
 
-    cursor = _read_before(spark, folder, "cursor", CURSOR, batch_id)
+    cursor = versions.read_before(spark, folder, "cursor", CURSOR, batch_id)
     closed = closed.join(cursor.select("monitor_id", F.col("bucket_start").alias("done")), "monitor_id", "left")
     is_late = F.coalesce(F.col("bucket_start") <= F.col("done"), F.lit(False))
     late, closed = closed.where(is_late).drop("done"), closed.where(~is_late).drop("done")
@@ -119,15 +93,15 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
     changes = changes.checkpoint(eager=True)
 
     kept_cursor = cursor.join(new_cursor.select("monitor_id"), "monitor_id", "left_anti")
-    _write_version(kept_cursor.unionByName(new_cursor), folder, "cursor", batch_id)
-    _write_version(still_open, folder, "open_buckets", batch_id)
-    _write_version(late, folder, "late_buckets", batch_id)
-    _write_version(spark.createDataFrame([(high_water,)], MARK), folder, "high_water", batch_id)
+    versions.write(kept_cursor.unionByName(new_cursor), folder, "cursor", batch_id)
+    versions.write(still_open, folder, "open_buckets", batch_id)
+    versions.write(late, folder, "late_buckets", batch_id)
+    versions.write(spark.createDataFrame([(high_water,)], MARK), folder, "high_water", batch_id)
     plain = changes.drop("incident_started_at")
-    state = inc.upsert_state(_read_before(spark, folder, "state", STATE, batch_id), plain)
-    _write_version(state.select(*STATE.fieldNames()), folder, "state", batch_id)
-    _write_version(inc.alert_outbox(plain, monitors, annotated=changes), folder, "alerts", batch_id)
-    _write_version(inc.incident_events(plain, monitors, annotated=changes), folder, "events", batch_id)
+    state = inc.upsert_state(versions.read_before(spark, folder, "state", STATE, batch_id), plain)
+    versions.write(state.select(*STATE.fieldNames()), folder, "state", batch_id)
+    versions.write(inc.alert_outbox(plain, monitors, annotated=changes), folder, "alerts", batch_id)
+    versions.write(inc.incident_events(plain, monitors, annotated=changes), folder, "events", batch_id)
 
 
 def _advance(verdicts: DataFrame, cursor: DataFrame, th: Thresholds) -> tuple[DataFrame, DataFrame]:
@@ -201,14 +175,14 @@ def start(spark: SparkSession, source: str, monitors: DataFrame, folder: str, ch
 
 def flush(spark: SparkSession, folder: str, monitors: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Close every open bucket (end of input) as one more batch."""
-    versions = _versions(spark, storage.table_path(folder, "cursor"))
-    batch_id = (versions[-1] + 1) if versions else 0
+    stored = versions.numbers(spark, storage.table_path(folder, "cursor"))
+    batch_id = (stored[-1] + 1) if stored else 0
     process(spark, spark.createDataFrame([], PROBE_HISTORY), batch_id, folder, monitors, th, close_all=True)
 
 
 def final_state(spark: SparkSession, folder: str, monitors: DataFrame) -> DataFrame:
     """Incident state of every configured monitor after the last batch (healthy when never changed)."""
-    latest = _read_before(spark, folder, "state", STATE, 1 << 62)
+    latest = versions.read_before(spark, folder, "state", STATE, 1 << 62)
     return inc.default_state(monitors.select("monitor_id").distinct().join(latest, "monitor_id", "left"))
 
 
