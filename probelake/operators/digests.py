@@ -30,6 +30,7 @@ from probelake.operators.alerts import (DEFAULT_SUPPRESS_MINUTES, delivery_statu
 from probelake.params import AS_OF, ts_lit
 
 PAIR = ["target_name", "monitor_id"]
+DEFAULT_DIGEST_MINUTES = 60
 ACTION_COLUMNS = [*PAIR, "message_id", "action", "status", "at", "text"]
 
 
@@ -85,8 +86,8 @@ def classify(alerts: DataFrame) -> DataFrame:
     return met.withColumn("notice", notice).withColumn("noticed", noticed).withColumn("action", action)
 
 
-def digests(classified: DataFrame, until: datetime) -> DataFrame:
-    """One row per digest sent by ``until``, under the id of its first alert."""
+def gathered(classified: DataFrame) -> DataFrame:
+    """One row per digest: its held ``alerts`` in order, their distinct ``regions`` and ``reasons``, and when it goes out (``at``)."""
     held = F.array_sort(F.collect_list(F.when(F.col("held"), F.struct(
         "occurred_at", "message_id", "name", "reason", "affected_regions"))))
     groups = (classified.where("(held OR status IN ('down', 'healthy')) AND slot IS NOT NULL")
@@ -98,18 +99,47 @@ def digests(classified: DataFrame, until: datetime) -> DataFrame:
     regions = F.array_distinct(F.flatten(F.transform("alerts", lambda a: F.coalesce(
         a["affected_regions"], F.array().cast("array<string>")))))
     reasons = F.array_distinct(F.filter(F.transform("alerts", lambda a: a["reason"]), lambda r: r != ""))
+    return groups.select(*PAIR, "alerts", regions.alias("regions"), reasons.alias("reasons"),
+                         F.coalesce("recovered_at", due).alias("at"))
+
+
+def digests(classified: DataFrame, until: datetime) -> DataFrame:
+    """One row per digest sent by ``until``, under the id of its first alert."""
     first = F.col("alerts")[0]
     text = F.concat(
         F.coalesce(first["name"], F.lit("")), F.lit(": degraded from "),
         F.date_format(first["occurred_at"], "yyyy-MM-dd HH:mm"), F.lit(" UTC, "),
         F.size("alerts").cast("string"), F.lit(" alert(s)"),
-        F.when(F.size(regions) > 0, F.concat(F.lit("; in "), F.array_join(regions, ", "))).otherwise(""),
-        F.when(F.size(reasons) > 0, F.concat(F.lit("; "), F.array_join(reasons, " / "))).otherwise(""))
-    return (groups.withColumn("at", F.coalesce("recovered_at", due)).where(F.col("at") <= ts_lit(until))
+        F.when(F.size("regions") > 0, F.concat(F.lit("; in "), F.array_join("regions", ", "))).otherwise(""),
+        F.when(F.size("reasons") > 0, F.concat(F.lit("; "), F.array_join("reasons", " / "))).otherwise(""))
+    return (gathered(classified).where(F.col("at") <= ts_lit(until))
             .select(*PAIR, first["message_id"].alias("message_id"), F.lit("digest").alias("action"),
                     F.lit("healthy").alias("status"), "at", text.alias("text")))
 
 
+def degraded_digests(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    """``target_name, monitor_id, message_id, sent_at, alerts, reason`` of every digest that ``messages`` lead to.
+
+    Push targets without an interval get one digest an hour; an interval of 0 means none.
+    """
+    carried = ["monitor_id", "name", "status", "reason", "occurred_at", "affected_regions"]
+    alerts = (routed_pairs(messages, targets, carried).where(F.col("provider") == "ntfy")
+              .select("target_name", "message_id", *carried, F.lit(True).alias("arrives"),
+                      F.coalesce("suppress_window_minutes", F.lit(DEFAULT_SUPPRESS_MINUTES)).alias("window_minutes"),
+                      F.coalesce("digest_interval_minutes", F.lit(DEFAULT_DIGEST_MINUTES)).alias("digest_minutes"))
+              .where("digest_minutes > 0"))
+    first = F.col("alerts")[0]
+    regions = F.filter("regions", lambda r: r.isNotNull())
+    reason = F.concat(
+        F.coalesce(first["name"], F.lit("")), F.lit(" has been degraded since "),
+        F.date_format(first["occurred_at"], "yyyy-MM-dd HH:mm:ss"),
+        F.when(F.size(regions) > 0, F.concat(F.lit(". Regions: "), F.array_join(regions, "; "))).otherwise(""),
+        F.when(F.size("reasons") > 0, F.concat(F.lit(". Issues: "), F.array_join("reasons", "; "))).otherwise(""))
+    return gathered(classify(alerts)).select(
+        *PAIR, first["message_id"].alias("message_id"), F.col("at").alias("sent_at"),
+        F.size("alerts").cast("bigint").alias("alerts"), reason.alias("reason"))
+
+
 def alert_digest(messages: DataFrame, targets: DataFrame, attempts: DataFrame, until: datetime = AS_OF) -> DataFrame:
     """What each push target is sent: one row per routed alert with its action, one per digest."""
     classified = classify(push_alerts(messages, targets, attempts))
