@@ -24,7 +24,7 @@ from probelake.operators import threshold_replay as replay
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF, ts_lit
 from probelake.plans import incident_processor as incident_job
-from probelake.plans import repairs, rollup_refresh, storage
+from probelake.plans import repairs, rollup_refresh, status_snapshots, storage
 from probelake.session import configure, workspace
 from probelake.sources import submissions as sub
 from probelake.sources.schemas import PROBE_HISTORY_COLUMNS, PROBE_HISTORY_PARTITIONED
@@ -196,6 +196,15 @@ def breakdown_summary(spark: SparkSession, base: str) -> DataFrame:
     return vd.breakdown_summary(vd.current_verdict(t.dated_history, t.monitors, AS_OF))
 
 
+def status_history(spark: SparkSession, base: str) -> DataFrame:
+    """Services by status at every past hour, from snapshots; the last day continues from the one stored before it."""
+    t = _t(spark, base)
+    folder = workspace(spark, "status-history")
+    for until in (AS_OF - timedelta(days=1), AS_OF):
+        status_snapshots.refresh(spark, t.dated_history, t.monitors, folder, until)
+    return status_snapshots.status_history(spark, t.monitors, folder, AS_OF)
+
+
 def threshold_replay(spark: SparkSession, base: str) -> DataFrame:
     """Alerts, incidents and bad minutes that 27 combinations of verdict thresholds would have given."""
     t = _t(spark, base)

@@ -26,13 +26,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.operators import incidents as inc
 from probelake.operators import verdicts as vd
+from probelake.operators.continued_timeline import CURSOR, changes_in, continued, last_buckets
 from probelake.operators.results import with_monitor_rule
 from probelake.params import DEFAULT_THRESHOLDS, Thresholds
 from probelake.plans import storage
@@ -45,13 +46,6 @@ OPEN = T.StructType([
     T.StructField("region", T.StringType()), T.StructField("total", T.LongType()),
     T.StructField("failures", T.LongType()),
 ])
-CURSOR = T.StructType([
-    T.StructField("monitor_id", T.StringType()), T.StructField("bucket_start", T.TimestampType()),
-    T.StructField("dl", T.BooleanType()), T.StructField("run_start_no", T.LongType()),
-    T.StructField("status", T.StringType()), T.StructField("scope", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("affected_regions", T.ArrayType(T.StringType())),
-    T.StructField("incident_started_at", T.TimestampType()),
-])
 STATE = T.StructType([
     T.StructField("monitor_id", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("scope", T.StringType()), T.StructField("reason", T.StringType()),
@@ -89,8 +83,8 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
     late, closed = closed.where(is_late).drop("done"), closed.where(~is_late).drop("done")
     regions = closed.withColumn("region_ok", F.col("failures") / F.col("total") < F.lit(th.per_region / 100.0))
     verdicts = vd.bucket_verdict(vd.bucket_rollup(regions), th)
-    changes, new_cursor = _advance(verdicts, cursor, th)
-    changes = changes.checkpoint(eager=True)
+    timeline = continued(verdicts, cursor, th)
+    changes, new_cursor = changes_in(timeline).checkpoint(eager=True), last_buckets(timeline)
 
     kept_cursor = cursor.join(new_cursor.select("monitor_id"), "monitor_id", "left_anti")
     versions.write(kept_cursor.unionByName(new_cursor), folder, "cursor", batch_id)
@@ -104,59 +98,6 @@ def process(spark: SparkSession, rows: DataFrame, batch_id: int, folder: str, mo
     versions.write(inc.incident_events(plain, monitors, annotated=changes), folder, "events", batch_id)
 
 
-def _advance(verdicts: DataFrame, cursor: DataFrame, th: Thresholds) -> tuple[DataFrame, DataFrame]:
-    """Timeline, changes and incident starts of new closed buckets, seeded with the cursor row."""
-    no = vd.bucket_no(F.col("bucket_start"), th)
-    fresh = verdicts.select("monitor_id", "bucket_start", "status", "scope", "reason", "affected_regions",
-                            F.lit(False).alias("_seed"), no.alias("_no"),
-                            ((F.col("status") == "degraded") & (F.col("scope") == "local")).alias("_dl"),
-                            F.lit(None).cast("long").alias("_run_start"),
-                            F.lit(None).cast("timestamp").alias("_seed_incident"))
-    seed = cursor.select("monitor_id", "bucket_start", "status", "scope", "reason", "affected_regions",
-                         F.lit(True).alias("_seed"), no.alias("_no"), F.col("dl").alias("_dl"),
-                         F.col("run_start_no").alias("_run_start"), F.col("incident_started_at").alias("_seed_incident"))
-    both = seed.join(fresh.select("monitor_id").distinct(), "monitor_id", "left_semi").unionByName(fresh)
-    w = Window.partitionBy("monitor_id").orderBy("bucket_start")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = F.when(F.col("_seed"), F.col("_run_start")).when(
-        F.col("_dl") & ~(F.coalesce(F.lag("_dl").over(w), F.lit(False)) & (F.lag("_no").over(w) == F.col("_no") - 1)),
-        F.col("_no"))
-    s = both.withColumn("_marker", starts)
-    s = s.withColumn("_run", F.when(F.col("_dl"), F.max("_marker").over(running)))
-    streak = F.col("_no") - F.col("_run") + 1
-    promoted = (streak >= th.degraded_count) | (streak * th.width_minutes >= th.degraded_minutes)
-    demote = ~F.col("_seed") & F.col("_dl") & ~promoted
-    t = s.select(
-        "monitor_id", "bucket_start", "_seed", "_no", "_dl", "_run", "_seed_incident",
-        F.when(demote, "healthy").otherwise(F.col("status")).alias("status"),
-        F.when(demote, "healthy").otherwise(F.col("scope")).alias("scope"),
-        F.when(demote, "").otherwise(F.col("reason")).alias("reason"),
-        F.when(demote, vd.empty_regions()).otherwise(F.col("affected_regions")).alias("affected_regions"))
-    prev = {c: F.lag(c).over(w) for c in inc.VERDICT_COLUMNS}
-    t = t.select("*",
-                 F.coalesce(prev["status"], F.lit("healthy")).alias("prev_status"),
-                 F.coalesce(prev["scope"], F.lit("healthy")).alias("prev_scope"),
-                 F.coalesce(prev["reason"], F.lit("")).alias("prev_reason"),
-                 F.coalesce(prev["affected_regions"], vd.empty_regions()).alias("prev_regions"))
-    changed = ~F.col("_seed") & ((F.col("status") != F.col("prev_status")) | (F.col("scope") != F.col("prev_scope"))
-                                 | (F.col("reason") != F.col("prev_reason"))
-                                 | (F.array_sort("affected_regions") != F.array_sort("prev_regions")))
-    opening = changed & (F.col("status") != "healthy") & (F.col("prev_status") == "healthy")
-    t = t.withColumn("_changed", changed).withColumn(
-        "incident_started_at",
-        F.max(F.when(F.col("_seed"), F.col("_seed_incident")).when(opening, F.col("bucket_start"))).over(running))
-    changes = t.where("_changed").select(
-        "monitor_id", F.col("bucket_start").alias("changed_at"), *inc.VERDICT_COLUMNS,
-        "prev_status", "prev_scope", "prev_reason", "incident_started_at")
-    last = (t.groupBy("monitor_id")
-            .agg(F.max_by(F.struct("bucket_start", "_dl", "_run", *inc.VERDICT_COLUMNS, "incident_started_at"),
-                          F.col("bucket_start")).alias("c"))
-            .select("monitor_id", F.col("c.bucket_start").alias("bucket_start"), F.col("c._dl").alias("dl"),
-                    F.col("c._run").alias("run_start_no"), *[F.col(f"c.{x}").alias(x) for x in inc.VERDICT_COLUMNS],
-                    F.col("c.incident_started_at").alias("incident_started_at")))
-    return changes, last
-
-
 def start(spark: SparkSession, source: str, monitors: DataFrame, folder: str, checkpoint: str,
           th: Thresholds = DEFAULT_THRESHOLDS, files_per_batch: int | None = None,
           available_now: bool = True, late_minutes: int = 0) -> StreamingQuery:
