@@ -24,7 +24,7 @@ from probelake.operators import threshold_replay as replay
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF, ts_lit
 from probelake.plans import incident_processor as incident_job
-from probelake.plans import repairs, rollup_refresh, status_snapshots, storage
+from probelake.plans import latency_summaries, repairs, rollup_refresh, status_snapshots, storage
 from probelake.session import configure, workspace
 from probelake.sources import submissions as sub
 from probelake.sources.schemas import PROBE_HISTORY_COLUMNS, PROBE_HISTORY_PARTITIONED
@@ -554,6 +554,14 @@ def flapping_monitors(spark: SparkSession, base: str) -> DataFrame:
     return levels.flapping_monitors(_changes(_t(spark, base)))
 
 
+def latency_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Latency quantiles by week and month, from stored daily summaries."""
+    t = _t(spark, base)
+    folder = workspace(spark, "latency-summaries")
+    latency_summaries.refresh(spark, t.dated_history, t.monitors, folder)
+    return latency_summaries.spans(spark, folder)
+
+
 def latency_shift(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return levels.latency_shift(t.probe_history, t.monitors)
