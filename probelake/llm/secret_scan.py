@@ -2,8 +2,8 @@
 
 Patterns find candidate spans.  The value of each is hashed, and the hashes
 are counted over the whole corpus by distinct owner and repository: a value
-that many owners share is a copied example, one that a single owner holds and
-that looks random is a live credential.
+that many owners share, or one owner repeats in many repositories, is a copied
+example; one that few hold and that looks random is a live credential.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ ADDED = {
 }
 # A value held by at least this many distinct owners is a copied example.
 SHARED_BY = 3
+# So is one that stands in at least this many repositories, whoever owns them.
+COPIED_TO = 10
 # Bits of entropy per character below which a value looks like a word or a placeholder.
 LEAST_ENTROPY = 2.5
 
@@ -66,7 +68,7 @@ def _finder() -> Callable[..., Iterable[tuple]]:
     return find
 
 
-def _judged(docs: DataFrame, owner: Column, shared_by: int) -> tuple[DataFrame, DataFrame]:
+def _judged(docs: DataFrame, owner: Column, shared_by: int, copied_to: int) -> tuple[DataFrame, DataFrame]:
     """(one row per input row with its spans, one row per span with ``owners``, ``repositories`` and ``live``)."""
     found = map_rows(docs, ["doc_id", owner.cast("string").alias("owner"), "text"], _finder, {
         "doc_id": "bigint", "owner": "string", "n_assign": "bigint", "n_access": "bigint", "n_hex": "bigint",
@@ -78,34 +80,34 @@ def _judged(docs: DataFrame, owner: Column, shared_by: int) -> tuple[DataFrame,
     held = (each.groupBy("values", "owner", "doc_id").agg(F.lit(1).alias("one"))
             .groupBy("values", "owner").agg(F.count("*").alias("documents"))
             .groupBy("values").agg(F.count("*").alias("owners"), F.sum("documents").alias("repositories")))
-    judged = each.join(held, "values").withColumn("live", (F.col("owners") < shared_by) & (F.col("random") == 1))
+    judged = each.join(held, "values").withColumn("shared", (F.col("owners") >= shared_by) | (F.col("repositories") >= copied_to))
+    judged = judged.withColumn("live", ~F.col("shared") & (F.col("random") == 1))
     return found, judged
 
 
-def scan(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY) -> DataFrame:
+def scan(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY, copied_to: int = COPIED_TO) -> DataFrame:
     """Credential spans per row of (doc_id, text), each document being one repository of its ``owner``.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the base kinds,
     ``base_sha256`` digests their kind:start:end list, ``spans`` lists all
-    kinds.  ``n_live`` of the spans look live, ``n_shared`` are held by
-    ``shared_by`` owners or more.  A null text counts as empty, rows without
+    kinds.  ``n_live`` of the spans look live; ``n_shared`` are held by
+    ``shared_by`` owners or more, or stand in ``copied_to`` repositories or more.  A null text counts as empty, rows without
     an owner as one owner; rows that repeat an id each get a result.
     """
-    found, judged = _judged(docs, owner, shared_by)
-    verdict = judged.groupBy("row").agg(F.count_if("live").alias("n_live"),
-                                        F.count_if(F.col("owners") >= shared_by).alias("n_shared"))
+    found, judged = _judged(docs, owner, shared_by, copied_to)
+    verdict = judged.groupBy("row").agg(F.count_if("live").alias("n_live"), F.count_if("shared").alias("n_shared"))
     return found.join(verdict, "row", "left").select(
         "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans",
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_shared", F.lit(0)).alias("n_shared"))
 
 
-def mask(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY, put: str = "[SECRET]") -> DataFrame:
+def mask(docs: DataFrame, owner: Column, shared_by: int = SHARED_BY, copied_to: int = COPIED_TO, put: str = "[SECRET]") -> DataFrame:
     """``docs`` with the value of every live-looking credential replaced; all rows and columns stay.
 
     Overlapping spans are replaced as one.  ``n_chars`` follows the new text if
     there is such a column.  Rows without an id keep their text.
     """
-    _, judged = _judged(docs, owner, shared_by)
+    _, judged = _judged(docs, owner, shared_by, copied_to)
     live = judged.where("live AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("starts", "ends"))).alias("cuts"))
     live = saved(live, "live-secrets").select(F.col("doc_id").alias("key"), "cuts")
