@@ -26,9 +26,10 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; items of fewer than five words occur by chance."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without(docs, decontamination.contained_items(docs, items).select("doc_id"), "contaminated")
+    found = decontamination.contained_items(docs, items, least_words=decontamination.WORDS)
+    return without(docs, found.select("doc_id"), "contaminated")
 
 
 def no_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,4 +109,5 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, epochs: float = 1.5
 def mixed(docs: DataFrame, **how) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with ``words_taken``; ids name one row each."""
     taken = mix(docs, **how).where("taken > 0").groupBy(F.col("doc_id").alias("its")).agg(F.max("taken").alias("words_taken"))
-    return docs.drop("words_taken").join(taken, F.col("doc_id").eqNullSafe(F.col("its"))).drop("its")
+    rows = docs.drop("words_taken")
+    return rows.join(taken, rows["doc_id"].eqNullSafe(taken["its"])).drop(taken["its"])
