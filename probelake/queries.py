@@ -17,6 +17,7 @@ from probelake.operators import config, digests, quality, results, rollups
 from probelake.operators import history as hs
 from probelake.operators import ingest as ig
 from probelake.operators import incidents as inc
+from probelake.operators import investigations
 from probelake.operators import reports as rp
 from probelake.operators import service_levels as levels
 from probelake.operators import summaries as sm
@@ -576,6 +577,31 @@ def delivery_delays(spark: SparkSession, base: str) -> DataFrame:
     return levels.delivery_delays(t.alert_messages, t.alert_targets, t.delivery_attempts)
 
 
+# ---- investigations ----------------------------------------------------------------
+
+def incident_postmortems(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return investigations.incident_postmortems(t.probe_history, t.monitors)
+
+
+def burn_alerts(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return investigations.burn_alerts(t.probe_history, t.monitors)
+
+
+def shared_failures(spark: SparkSession, base: str) -> DataFrame:
+    return investigations.shared_failures(verdict_timeline(spark, base), _t(spark, base).monitors)
+
+
+def silent_regions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return investigations.silent_regions(t.probe_history, t.monitors, t.checkers, AS_OF)
+
+
+def failure_patterns(spark: SparkSession, base: str) -> DataFrame:
+    return investigations.failure_patterns(_t(spark, base).probe_history)
+
+
 # ---- table jobs ------------------------------------------------------------------
 
 def incident_processor(spark: SparkSession, base: str) -> DataFrame:
