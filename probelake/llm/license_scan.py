@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import takewhile
 
 import ahocorasick
 import regex
@@ -18,16 +19,33 @@ from pyspark.sql import DataFrame
 from probelake.llm.tables import map_rows
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Sentences that notices under a license carry.
+# Sentences of short license notices, as folded text, with the license they stand for.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache",
+    "you may not use this file except in compliance with the license": "apache",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies": "mit",
     "released under the terms of the gnu general public license": "gpl",
+    "redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
+    "use of this source code is governed by a bsd style license": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "made available under the terms of the eclipse public license": "epl",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "distributed under the boost software license version 1 0": "bsl",
+    "permission is granted to anyone to use this software for any purpose including commercial applications": "zlib",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this font software is licensed under the sil open font license": "ofl",
     "this work is licensed under a creative commons attribution": "cc",
+    "waived all copyright and related or neighboring rights to": "cc0",
 }
+# Machine-readable license lines, and the first words of the license identifiers in them.
+TAGGED = regex.compile(r"(?i)SPDX-License-Identifier:([^\r\n]*)")
+IDENTIFIERS = {name: name for name in set(NOTICES.values())} | {"0bsd": "bsd"}
+# Words that join identifiers or continue one, as in "GPL-2.0-or-later OR BSD-3-Clause".
+_CONTINUED = {"or", "and", "only", "later", "clause", "by", "sa", "nc", "nd"}
 # Characters of a notice per allowed edit.
 CHARS_PER_EDIT = 12
 # A-Z become lower case, other ASCII characters than digits and letters become blanks.
@@ -39,6 +57,20 @@ def _pieces(notice: str, edits: int) -> list[tuple[int, str]]:
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def _words(text: str) -> list[bytes]:
+    return text.encode("utf-8", "replace").translate(_FOLD).split()
+
+
+def _tagged(text: str) -> set[str]:
+    """Licenses named in machine-readable lines."""
+    named = set()
+    for line in TAGGED.finditer(text):
+        words = [word.decode("utf-8", "replace") for word in _words(line[1])]
+        expression = takewhile(lambda w: w in IDENTIFIERS or w in _CONTINUED or w.isdigit(), words)
+        named |= {IDENTIFIERS[word] for word in expression if word in IDENTIFIERS}
+    return named
+
+
 def _scanner(phrases: dict[str, str], notices: dict[str, str], chars_per_edit: int) -> Callable[..., Iterable[tuple]]:
     seeds, patterns = {}, {}
     for notice in notices:
@@ -67,7 +99,7 @@ def _scanner(phrases: dict[str, str], notices: dict[str, str], chars_per_edit: i
         return found
 
     def scan(doc_id: int, text: str | None) -> list[tuple]:
-        words = (text or "").encode("utf-8", "replace").translate(_FOLD).split()
+        words, tagged = _words(text or ""), _tagged(text or "")
         line = f" {b' '.join(words).decode('utf-8', 'replace')} "
         places = []
         for phrase in phrases:
@@ -79,10 +111,10 @@ def _scanner(phrases: dict[str, str], notices: dict[str, str], chars_per_edit: i
         blanks = [i for i, c in enumerate(line) if c == " "] if places or fuzzy else []
         starts = [bisect_left(blanks, at) for at, _ in places]
         base = {phrases[phrase] for _, phrase in places}
-        quality = [1 - edits / len(notice) for _, _, notice, edits in fuzzy] + [1.0] * bool(places)
+        quality = [1 - edits / len(notice) for _, _, notice, edits in fuzzy] + [1.0] * bool(places or tagged)
         spans = sorted({f"{notices[n]}:{bisect_left(blanks, a + 1)}:{bisect_left(blanks, b)}:{e}" for a, b, n, e in fuzzy})
         return [(doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),
-                 ",".join(sorted(base)), ",".join(sorted(base | {notices[n] for _, _, n, _ in fuzzy})),
+                 ",".join(sorted(base)), ",".join(sorted(base | tagged | {notices[n] for _, _, n, _ in fuzzy})),
                  max(quality, default=0.0), spans)]
 
     return scan
@@ -96,9 +128,9 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     characters.  ``n_base`` counts the places where the words of a phrase
     stand in a row, ``first_word`` and ``last_word`` are their smallest and
     largest word index (null without one), ``base_labels`` their labels.
-    ``labels`` adds those of the notices found with edits; ``notices`` lists
-    these as label:first word:end word:edits.  ``score`` is 1 for an exact
-    phrase, else the share of the best notice left unedited, else 0.  A null
+    ``labels`` adds the licenses of machine-readable license lines and of the
+    notices found with edits; ``notices`` lists the latter as label:first
+    word:end word:edits.  ``score`` is 1 for an exact phrase or such a line, else the share of the best notice left unedited, else 0.  A null
     text counts as empty.
     """
     return map_rows(docs, ["doc_id", "text"], partial(_scanner, phrases, notices, chars_per_edit), {
