@@ -48,13 +48,28 @@ IDENTIFIERS = {name: name for name in set(NOTICES.values())} | {"0bsd": "bsd"}
 _CONTINUED = {"or", "and", "only", "later", "clause", "by", "sa", "nc", "nd"}
 # Characters of a notice per allowed edit.
 CHARS_PER_EDIT = 12
+# Least pieces of a run.
+RUN = 3
 # A-Z become lower case, other ASCII characters than digits and letters become blanks.
 _FOLD = bytes(c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
 
-def _pieces(notice: str, edits: int) -> list[tuple[int, str]]:
+def _fuzzy(part: str, edits: int) -> regex.Pattern:
+    return regex.compile(f"(?b)(?:{regex.escape(part, special_only=True)}){{e<={edits}}}")
+
+
+def _near(pattern: regex.Pattern, text: str, start: int, length: int, edits: int) -> regex.Match | None:
+    return pattern.search(text, max(0, start - edits), start + length + edits)
+
+
+def _pieces(notice: str, edits: int) -> Iterable[tuple[str, int, int, int, int]]:
+    """Each piece with its place, and the place, length and allowed edits of the run of pieces it belongs to."""
     cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
-    return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
+    runs = max(1, (edits + 1) // RUN)
+    ends = [(edits + 1) * i // runs for i in range(runs + 1)]
+    for first, last in zip(ends, ends[1:]):
+        for i in range(first, last):
+            yield notice[cuts[i]:cuts[i + 1]], cuts[i], cuts[first], cuts[last] - cuts[first], last - first - 1
 
 
 def _words(text: str) -> list[bytes]:
@@ -75,9 +90,10 @@ def _scanner(phrases: dict[str, str], notices: dict[str, str], chars_per_edit: i
     seeds, patterns = {}, {}
     for notice in notices:
         edits = len(notice) // chars_per_edit
-        patterns[notice] = regex.compile(f"(?b)(?:{regex.escape(notice, special_only=True)}){{e<={edits}}}"), edits
-        for at, piece in _pieces(notice, edits):
-            seeds.setdefault(piece, []).append((notice, at))
+        patterns[notice] = _fuzzy(notice, edits), edits
+        for piece, at, run_at, length, run_edits in _pieces(notice, edits):
+            run = _fuzzy(notice[run_at:run_at + length], run_edits)
+            seeds.setdefault(piece, []).append((notice, at, run, run_at, length, run_edits))
     automaton = ahocorasick.Automaton()
     for piece, uses in seeds.items():
         automaton.add_word(piece, (len(piece), uses))
@@ -87,12 +103,13 @@ def _scanner(phrases: dict[str, str], notices: dict[str, str], chars_per_edit: i
         """(start, end, notice, edits) of each occurrence, in characters of the folded text."""
         found, done = [], {}
         for end, (length, uses) in automaton.iter(text) if seeds else ():
-            for notice, at in uses:
+            for notice, at, run, run_at, run_length, run_edits in uses:
                 pattern, edits = patterns[notice]
                 start = end + 1 - length - at
                 if start + len(notice) // 2 < done.get(notice, 0):
                     continue
-                match = pattern.search(text, max(0, start - edits), start + len(notice) + edits)
+                match = (_near(run, text, start + run_at, run_length, run_edits)
+                         and _near(pattern, text, start, len(notice), edits))
                 if match:
                     done[notice] = match.end()
                     found.append((match.start(), match.end(), notice, sum(match.fuzzy_counts)))
@@ -130,8 +147,9 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     largest word index (null without one), ``base_labels`` their labels.
     ``labels`` adds the licenses of machine-readable license lines and of the
     notices found with edits; ``notices`` lists the latter as label:first
-    word:end word:edits.  ``score`` is 1 for an exact phrase or such a line, else the share of the best notice left unedited, else 0.  A null
-    text counts as empty.
+    word:end word:edits.  ``score`` is 1 for an exact phrase or such a line,
+    else the share of the best notice left unedited, else 0.  A null text
+    counts as empty.
     """
     return map_rows(docs, ["doc_id", "text"], partial(_scanner, phrases, notices, chars_per_edit), {
         "doc_id": "bigint", "n_words": "bigint", "n_base": "bigint", "first_word": "bigint", "last_word": "bigint",
