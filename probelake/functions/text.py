@@ -36,3 +36,22 @@ def rfc3339(ts: Column) -> Column:
 def sha256_hex(col: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 text."""
     return F.sha2(col, 256)
+
+
+def shorten(text: Column, length: int) -> Column:
+    """At most ``length`` characters (not bytes); longer text ends in '...' where that leaves room for text."""
+    mark = "..." if length > 3 else ""
+    return F.when(F.char_length(text) <= length, text).otherwise(
+        F.concat(F.substring(text, 1, length - len(mark)), F.lit(mark)))
+
+
+def day_of(text: Column) -> Column:
+    """The day a text names, as a date ('2026-02-01') or an RFC 3339 time; NULL for anything else.
+
+    A time counts for the day written in it, whatever its offset from UTC.
+    """
+    t = trim_ws(text)
+    written = F.when(t.rlike(r"^\d{4}-\d\d-\d\d$"), t).when(
+        t.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.,]\d+)?(Z|[+-]\d\d:\d\d)$")
+        & F.substring(t, 12, 8).rlike(r"^([01]\d|2[0-3])(:[0-5]\d){2}$"), F.substring(t, 1, 10))
+    return written.try_cast("date")

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.functions.text import blank_to_null, rfc3339, shorten
 from probelake.operators.config import monitor_rules, with_row_id
 from probelake.operators.summaries import day_status
 from probelake.operators.verdicts import empty_regions
@@ -21,6 +22,8 @@ from probelake.params import AS_OF, RETENTION_DAYS, ts_lit
 from probelake.sources.tables import between
 
 STANDALONE = "Standalone service"
+# Characters of a name in the plain-text status page.
+NAME_LENGTH = 32
 
 
 def recent_monitors(history: DataFrame, monitors: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
@@ -195,6 +198,31 @@ def region_health(region_summary: DataFrame, state: DataFrame) -> DataFrame:
                     F.coalesce(F.array_contains("affected_regions", F.col("region")), F.lit(False)).alias("affected"))
 
 
+def status_text(services: DataFrame, report: DataFrame, events: DataFrame) -> DataFrame:
+    """The status page as lines of plain text, for terminals and chat.
+
+    ``section`` (1 services, 2 recent events) and ``position`` give their
+    order.  Services that are not healthy come with the reason and the
+    affected regions.
+    """
+    def line(*parts: Column | str) -> Column:
+        return F.concat_ws(" | ", *parts).alias("line")  # leaves out missing parts
+
+    bad, minutes = F.col("status") != "healthy", F.col("today_downtime")
+    shown = services.join(report.select("monitor_id", "reason", "affected_regions"), "monitor_id", "left").select(
+        F.lit(1).alias("section"), F.concat_ws("/", "group_label", "name", "monitor_id").alias("position"),
+        line(F.upper("status"), shorten(F.col("name"), NAME_LENGTH), shorten(F.col("group_label"), NAME_LENGTH),
+             F.when(F.col("latency_ms") > 0, F.format_string("%d ms", "latency_ms")),
+             F.when(minutes > 0, F.format_string("%d min down today", minutes)),
+             F.when(bad, blank_to_null(F.col("reason"))),
+             F.when(bad, blank_to_null(F.array_join("affected_regions", ", ")))))
+    happened = events.select(
+        F.lit(2).alias("section"), F.format_string("%03d", "rank").alias("position"),
+        line(rfc3339(F.col("created_at")), shorten(F.col("monitor_name"), NAME_LENGTH), "event_type",
+             blank_to_null(F.col("title"))))
+    return shown.unionByName(happened)
+
+
 def recent_events(events: DataFrame, monitors: DataFrame, limit: int = 5) -> DataFrame:
     """The newest incident events (top-k by time, ties by incident id then event type)."""
     top = events.orderBy(F.col("created_at").desc(), F.col("incident_id").desc(), F.col("event_type").desc()).limit(limit)

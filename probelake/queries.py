@@ -374,6 +374,12 @@ def recent_events(spark: SparkSession, base: str) -> DataFrame:
     return rp.recent_events(inc.incident_events(_changes(t), t.monitors), t.monitors)
 
 
+def status_text(spark: SparkSession, base: str) -> DataFrame:
+    """The status page as plain text."""
+    t = _t(spark, base)
+    return rp.status_text(_services(t), _incident_report(t), recent_events(spark, base))
+
+
 def retention_grid(spark: SparkSession, base: str) -> DataFrame:
     return rp.retention_grid(_entries(_t(spark, base)))
 
