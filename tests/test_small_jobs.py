@@ -1,7 +1,15 @@
 """Small jobs on literal rows; monitors, keys and incident texts are made up."""
 
-from probelake.operators import config, incidents, ingest, verdicts
-from probelake.sources.schemas import CHECKERS
+import json
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.sql import functions as F
+
+from probelake.operators import alerts, config, history, incidents, ingest, verdicts
+from probelake.plans import incident_processor, storage
+from probelake.sources.schemas import ALERT_MESSAGES, ALERT_TARGETS, CHECKERS, MONITOR_GROUPS, MONITORS, PROBE_HISTORY
+
+T0 = datetime(2026, 2, 27, 10, 0, tzinfo=timezone.utc)
 
 
 def _rows(df, *columns):
@@ -40,3 +48,78 @@ def test_operator_edits_of_an_incident_stay(spark):
     shown = incidents.preserve_manual(texts("i", "Edited", "", "minor"), texts("i", "Old", "Old", "minor"),
                                       texts("i", "New", "New", "major"))
     assert _rows(shown, "incident_id", "title", "body", "impact") == [("i", "Edited", "New", "major")]
+
+
+def test_checkers_get_the_part_of_each_group_they_run(spark):
+    monitors = spark.createDataFrame([{"monitor_id": "all"}, {"monitor_id": "north only", "checker_names": ["north"]}], MONITORS)
+    checkers = spark.createDataFrame([{"name": "north", "region": "eu"}, {"name": "", "region": "us"}], CHECKERS)
+    groups = spark.createDataFrame([{"group_id": "g", "monitor_ids": ["north only", "all", "gone", "all"]},
+                                    {"group_id": "h", "monitor_ids": ["north only"]}], MONITOR_GROUPS)
+    assert _rows(config.checker_groups(monitors, groups, checkers), "checker_name", "group_id", "monitor_ids") == [
+        ("north", "g", ["north only", "all", "all"]), ("north", "h", ["north only"]), ("us", "g", ["all", "all"])]
+
+
+def test_state_changes_compare_neighbouring_buckets(spark):
+    # Reporting and failing regions of neighbouring buckets, with the alert expected for each.
+    steps = [(2, 1, "Outage"), (2, 2, None), (2, 0, "Recovered"), (1, 1, None), (1, 1, "Outage"), (3, 1, "Recovered")]
+    buckets = spark.createDataFrame([("m", T0 + timedelta(minutes=7 * k), n, bad, ["eu"] * bad) for k, (n, bad, _) in enumerate(steps)],
+                                    "monitor_id string, bucket_start timestamp, regions_reporting int, regions_failing int, failing_regions array<string>")
+    sent = verdicts.state_change_alerts(buckets).withColumn("k", (F.unix_seconds("bucket_start") - int(T0.timestamp())) / 420)
+    assert [(int(k), m.split(":")[0]) for k, m in _rows(sent, "k", "message")] == [
+        (k, alert) for k, (*_, alert) in enumerate(steps) if alert]
+
+
+def test_expected_checks_start_on_the_first_day_of_a_monitor(spark):
+    monitors = spark.createDataFrame([{"monitor_id": "m", "interval": "6h"}, {"monitor_id": "unseen"}], MONITORS)
+    checkers = spark.createDataFrame([{"name": r, "region": r} for r in ("eu", "us", "")], CHECKERS)
+    probes = [{"monitor_id": "m", "region": "eu", "created_at": T0 + timedelta(hours=h)} for h in (0, 6, 30, 48)]
+    out = history.expected_checks(spark.createDataFrame(probes, PROBE_HISTORY), monitors, checkers, T0 + timedelta(days=2))
+    assert _rows(out, "region", "date", "expected", "actual", "coverage") == sorted([
+        ("eu", date(2026, 2, 27), 4, 2, 0.5), ("eu", date(2026, 2, 28), 4, 1, 0.25),
+        ("us", date(2026, 2, 27), 4, 0, 0.0), ("us", date(2026, 2, 28), 4, 0, 0.0)], key=repr)
+
+
+def test_phases_are_zero_when_an_end_is_missing(spark):
+    probe = {"monitor_id": "m", "timing_conn_acquired_ms": 30, "timing_first_response_byte_ms": 50,
+             "timing_dns_lookup_start_ms": 2, "timing_dns_lookup_done_ms": 0, "timing_tls_handshake_start_ms": 12}
+    assert _rows(history.phase_durations(spark.createDataFrame([probe], PROBE_HISTORY)), "conn_acquired_ms",
+                 "first_response_byte_ms", "dns_lookup_start_ms", "dns_lookup_ms", "tls_handshake_start_ms", "tls_handshake_ms") == [
+        (30, 20, 2, 0, 12, 0)]
+
+
+def test_repeated_and_late_submissions_are_counted(spark):
+    # Message, probe time and seconds until it came in; message 1 came twice, message 2 repeats its probe.
+    sent = [(1, 0, 5), (1, 0, 5), (2, 0, 601), (3, 1, 600), (4, None, 0)]
+    decoded = spark.createDataFrame([("m", "eu", n, None if k is None else T0 + timedelta(minutes=k), T0 + timedelta(minutes=k or 0, seconds=s))
+                                     for n, k, s in sent], "monitor_id string, region string, message_id bigint, event_ts timestamp, received_at timestamp")
+    late = ingest.late_submissions(decoded)
+    assert _rows(late, "region", "date", "rows", "late", "max_delay_s") == [("eu", date(2026, 2, 27), 4, 1, 601)]
+    seen = ingest.dedup_report(decoded.where("event_ts IS NOT NULL"))
+    assert _rows(seen, "monitor_id", "decoded", "kept", "dropped", "exact_repeats") == [("m", 4, 2, 2, 1)]
+
+
+def test_every_provider_gets_its_own_format(spark):
+    providers = ("slack", "discord", "teams", "ntfy", "webhook")
+    targets = spark.createDataFrame([(p, p, True, "https://hooks.example", None, None) for p in providers], ALERT_TARGETS)
+    message = {"message_id": 1, "monitor_id": "m", "name": "Shop", "status": "down", "scope": "global", "reason": "no answer",
+               "occurred_at": T0, "affected_regions": ["eu"]}
+    sent = {r.provider: r for r in alerts.provider_payloads(spark.createDataFrame([message], ALERT_MESSAGES), targets).collect()}
+    text = sent["ntfy"].body
+    assert "Shop" in text and "no answer" in text and sent["ntfy"].headers == {"Title": "Shop", "Priority": "high", "Tags": "red_square,eu"}
+    bodies = {p: json.loads(sent[p].body) for p in providers if p != "ntfy"}
+    assert bodies["slack"]["text"] == bodies["discord"]["content"] == bodies["teams"]["text"] and bodies["slack"]["text"].endswith(text)
+    assert bodies["webhook"]["metadata"]["occurred_at"] == "2026-02-27T10:00:00Z" and bodies["webhook"]["status"] == "firing"
+    assert all(sent[p].headers is None for p in bodies)
+
+
+def test_new_changes_replace_the_stored_state_of_their_monitors(spark, tmp_path):
+    def changes(*rows):
+        return spark.createDataFrame([(m, T0 + timedelta(minutes=k), s, "local", "", [], "healthy", "healthy", "") for m, k, s in rows],
+                                     "monitor_id string, changed_at timestamp, status string, scope string, reason string,"
+                                     " affected_regions array<string>, prev_status string, prev_scope string, prev_reason string")
+
+    monitors = spark.createDataFrame([{"monitor_id": m} for m in "ab"], MONITORS)
+    storage.write(incidents.incident_state(changes(("a", 0, "down")), monitors), storage.table_path(str(tmp_path), "incident_state"))
+    for _ in range(2):
+        state = incident_processor.merge_changes(spark, changes(("b", 5, "down"), ("b", 9, "degraded")), str(tmp_path))
+        assert _rows(state, "monitor_id", "status") == [("a", "down"), ("b", "degraded")]
