@@ -25,7 +25,7 @@ from probelake.operators import threshold_replay as replay
 from probelake.operators import verdicts as vd
 from probelake.params import AS_OF, ts_lit
 from probelake.plans import incident_processor as incident_job
-from probelake.plans import latency_summaries, repairs, rollup_refresh, status_snapshots, storage
+from probelake.plans import keyed_history, latency_summaries, repairs, rollup_refresh, status_snapshots, storage
 from probelake.session import configure, workspace
 from probelake.sources import submissions as sub
 from probelake.sources.schemas import PROBE_HISTORY_COLUMNS, PROBE_HISTORY_PARTITIONED
@@ -492,6 +492,15 @@ def ingest_submissions(spark: SparkSession, base: str) -> DataFrame:
                                  workspace(spark, "ingest"))
 
 
+def ingest_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the submissions into a history bucketed by its key; returns the history rows it appended."""
+    t = _t(spark, base)
+    folder, buckets = workspace(spark, "keyed-history"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed_history.append(t.probe_history.dropDuplicates(ig.KEY), folder, buckets)
+    new = ig.judged_rows(sub.decode_submissions(t.submissions, t.checkers), t.monitors)
+    return keyed_history.append(new, folder, buckets)
+
+
 def dedup_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ig.dedup_report(sub.decode_submissions(t.submissions, t.checkers))
