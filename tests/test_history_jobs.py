@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from probelake import queries as q
 from probelake.operators.history import runs_per_day
+from probelake.plans import repairs
+from probelake.sources.schemas import PROBE_HISTORY_PARTITIONED
 
 
 def _brute_force_runs(interval_s: int, day: date) -> int:
@@ -39,3 +41,12 @@ def test_latency_percentiles_rank_tolerance(spark, sf0001):
             ranks = [i + 1 for i, v in enumerate(values) if v == x]
             tol = max(1, 0.01 * n)
             assert ranks and any(abs(r - qv * n) <= tol + 1e-9 or math.isclose(r, qv * n) for r in ranks), (row, qv, x)
+
+
+def test_a_repair_does_not_shuffle_the_history(spark, sf0001, tmp_path):
+    table = str(tmp_path / "history")
+    rows = spark.read.parquet(f"{sf0001}/probe_history.parquet").withColumn("date", F.to_date("created_at"))
+    rows.write.partitionBy("date").parquet(table)
+    rewritten = repairs.rows_to_rewrite(spark.read.schema(PROBE_HISTORY_PARTITIONED).parquet(table), "probe_type")
+    plan = rewritten._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
