@@ -518,7 +518,8 @@ def submission_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_daily(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return rollups.incremental_daily(t.dated_history, _new_rows(t), t.monitors)
+    # Saved, as the new rows are used more than once and are costly to decode.
+    return rollups.incremental_daily(t.dated_history, storage.saved(_new_rows(t), "new-rows"), t.monitors)
 
 
 # ---- alerts --------------------------------------------------------------------
