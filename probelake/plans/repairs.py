@@ -1,8 +1,8 @@
 """One-off repairs of a stored, date-partitioned history table, rewritten in place.
 
-Only days that hold a row to change are rewritten.  Their repaired rows are
-saved elsewhere first, since a table cannot be read while its partitions are
-overwritten.  A marker table records that a repair ran, so a second start does
+Only days that hold a row to change are rewritten.  They are written once: Spark
+puts them beside the table and replaces its partitions when all rows are written,
+so the table can be read meanwhile.  A marker table records that a repair ran, so a second start does
 not run it again.
 """
 
@@ -33,6 +33,6 @@ def repair_in_place(spark: SparkSession, table: str, repair: str) -> DataFrame:
     current = spark.read.schema(PROBE_HISTORY_PARTITIONED).parquet(table)
     if storage.exists(spark, marker):
         return current.select(*PROBE_HISTORY_COLUMNS)
-    storage.overwrite_partitions(storage.saved(rows_to_rewrite(current, repair), "repaired-days"), table, ["date"])
+    storage.overwrite_partitions(rows_to_rewrite(current, repair), table, ["date"])
     storage.write(spark.createDataFrame([(repair,)], "repair string"), marker)
     return spark.read.schema(PROBE_HISTORY_PARTITIONED).parquet(table).select(*PROBE_HISTORY_COLUMNS)
