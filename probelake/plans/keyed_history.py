@@ -52,7 +52,10 @@ def append(rows: DataFrame, folder: str, buckets: int) -> DataFrame:
     spark = rows.sparkSession
     checkpoint_root(spark)
     name = opened(spark, folder, buckets)
-    new = unstored(rows.checkpoint(eager=True), spark.table(name)).select(*PROBE_HISTORY.names).checkpoint(eager=True)
+    new = rows.select(*PROBE_HISTORY.names).checkpoint(eager=True)
+    # The first rows of a table are all new; they need not be compared and kept a second time.
+    if not spark.table(name).isEmpty():
+        new = unstored(new, spark.table(name)).select(*PROBE_HISTORY.names).checkpoint(eager=True)
     # One task for each bucket, so that a day gets one file a bucket.
     (new.withColumn("date", F.to_date("created_at")).repartition(buckets, *KEY)
      .select(*PROBE_HISTORY_PARTITIONED.names).write.insertInto(name))
