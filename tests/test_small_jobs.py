@@ -123,3 +123,13 @@ def test_new_changes_replace_the_stored_state_of_their_monitors(spark, tmp_path)
     for _ in range(2):
         state = incident_processor.merge_changes(spark, changes(("b", 5, "down"), ("b", 9, "degraded")), str(tmp_path))
         assert _rows(state, "monitor_id", "status") == [("a", "down"), ("b", "degraded")]
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(monitor_id):
+        computed.add(1)
+        return monitor_id
+
+    new = changes(("a", 7, "healthy")).withColumn("monitor_id", F.udf(counted, "string")("monitor_id"))
+    state = incident_processor.merge_changes(spark, new, str(tmp_path))
+    assert _rows(state, "monitor_id", "status") == [("a", "healthy"), ("b", "degraded")] and computed.value == 1
