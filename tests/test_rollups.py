@@ -45,6 +45,19 @@ def test_daily_aggregate_rounds_half_to_even(spark):
     assert rollups.daily_aggregate(_history(spark, half), mons).collect()[0].avg_latency_ms == 100
 
 
+def test_rollups_from_sums_equal_those_from_rows(spark):
+    mons = _monitors(spark, [("m1", "http", [200]), ("m2", "tcp", None), ("m3", "http", None)])
+    rows = [("m1", region, None, 200 + i % 2, v, ts(1, i)) for region in ("us", "eu", None)
+            for i, v in enumerate([12, 13, None, -7, 2**31 - 1])]
+    rows += [("m2", "us", i > 0, None, None, ts(1, i)) for i in range(3)] + [(None, "us", True, 200, 5, ts(1))]
+    rows += [("m3", "us", True, 200, v, t) for v, t in ((1, None), (2, None), (12, ts(2)), (13, ts(2)), (13, ts(2)))]
+    history = _history(spark, rows)
+    sums = rollups.day_sums(history, mons)
+    for build in (rollups.daily_aggregate, rollups.region_daily_aggregate):
+        expected = sorted(map(repr, build(history, mons).collect()))
+        assert sorted(map(repr, build(history, mons, sums).collect())) == expected and len(expected) > 3
+
+
 def test_custom_expected_code_and_non_http(spark):
     mons = _monitors(spark, [("teapot", "http", [418]), ("db", "postgres", None), ("blank", "", [])])
     rows = [("teapot", "us", False, 418, 10, ts(1, i)) for i in range(4)]
